@@ -34,10 +34,21 @@ def positions_within(df: DataFrame, keys: list[str], bucket: Column, order: list
     ranked = rows.withColumn(_LOCAL, F.row_number().over(local))
     if not keys and max_buckets is not None:
         offsets = F.broadcast(offsets)
-    out = ranked.join(offsets, [*keys, _BUCKET])
+    out = join_null_safe(ranked, offsets, [*keys, _BUCKET])
     return out.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int")).drop(_BUCKET, _LOCAL, _OFFSET)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key, as grouping
+    does; the result keeps one copy of each key column."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def quantile_bucket(df: DataFrame, column: str, buckets: int) -> Column:
     """A bucket number in ``0..buckets-1`` from approximate quantiles of a
     numeric column; non-decreasing in the column's value.

@@ -47,8 +47,9 @@ def biggest_drops(price_histories: DataFrame, products: DataFrame, as_of, k: int
     recent = price_histories.where(within_last("created_at", as_of, DAY)).select(
         "id", "product_id", "variant_id", "previous_price", "new_price", "change_percent")
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    top = recent.join(names, "product_id").orderBy("change_percent", "id").limit(k)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy("change_percent", "id")).cast("int"))
+    order = [F.col("change_percent").asc_nulls_last(), F.col("id").asc()]
+    top = recent.join(names, "product_id").orderBy(*order).limit(k)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select("position", "product_id", "product_name", "variant_id", "previous_price", "new_price",
                            "change_percent")
 

@@ -78,7 +78,8 @@ def _history(rows: DataFrame, value_cols: list[str]) -> DataFrame:
     The hour of ``created_at`` splits a busy product's rows across tasks; the
     positions stay exact (see ``positions_within``).
     """
-    bucket = -F.floor(F.unix_micros("created_at") / F.lit(HOUR_MICROS))
+    # Newest first with unknown times last: the bucket must grow along that order.
+    bucket = F.coalesce(-F.floor(F.unix_micros("created_at") / F.lit(HOUR_MICROS)), F.lit(1 << 62))
     ranked = positions_within(rows, ["product_id"], bucket,
                               [F.col("created_at").desc(), F.col("id").desc()])
     return ranked.select("product_id", "id", "created_at", "variant_id", *value_cols, "position")
