@@ -106,6 +106,15 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{best}" if best else None
 
 
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as it is, a single
+    file as a one-file glob (the source only takes folders or globs)."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile() and not path.endswith("]"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.expressions import rfc3339_micros
+from shelfwatch.sources.tables import stream_source_path
 from shelfwatch.schemas import (
     CORRUPT,
     PRICE_DROP_DDL,
@@ -63,7 +64,7 @@ def record_stream(spark: SparkSession, path: str, max_files: int | None = None)
     reader = spark.readStream.schema(TABLE_SCHEMAS["topic_records"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def _status(doc: Column) -> Column:
