@@ -103,8 +103,16 @@ def match_alerts_job(spark: SparkSession, location: str) -> DataFrame:
     return alert_matches(Tables(spark, location)).select(*MATCH_COLUMNS)
 
 
+def fired_matches(t: Tables) -> DataFrame:
+    """Fired matches against the tables as they are: every update of a
+    product sees the same changes and alerts, so the cooldown folds once per
+    product (``apply_cooldown_fixed``)."""
+    per_product = alerts.product_matches(_recent(t), remaining_alerts(t), t.live("variants"))
+    return alerts.apply_cooldown_fixed(resolved_updates(t), per_product)
+
+
 def apply_cooldown_job(spark: SparkSession, location: str) -> DataFrame:
-    return alerts.apply_cooldown(alert_matches(Tables(spark, location)))
+    return fired_matches(Tables(spark, location))
 
 
 def price_drop_events_job(spark: SparkSession, location: str, output: str | None = None,
@@ -112,7 +120,7 @@ def price_drop_events_job(spark: SparkSession, location: str, output: str | None
     """Price-drop messages of fired matches; with ``output`` (or Kafka options)
     each is published to the user-notifications topic under its key."""
     t = Tables(spark, location)
-    fired = alerts.apply_cooldown(alert_matches(t))
+    fired = fired_matches(t)
     events = alerts.price_drop_events(fired, t.live("price_histories"), t.all("products"))
     if output or topic_options:
         topics.write_topic(topics.encode_messages(events, "key", alerts.PRICE_DROP_FIELDS), USER_NOTIFICATIONS,
