@@ -82,11 +82,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version:012d}"
+
+
 def write_version(df: DataFrame, root: str, version: int) -> str:
     """Write one complete version of a table; a retry of the same version
     rewrites the same folder.  Spark's ``_SUCCESS`` marker is written last and
     marks the version complete."""
-    path = f"{root.rstrip('/')}/version={version:012d}"
+    path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path
 

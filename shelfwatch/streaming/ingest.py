@@ -22,8 +22,15 @@ from shelfwatch.plans.ingest_jobs import related_rows
 from shelfwatch.schemas import PRODUCT_UPDATES, TABLE_SCHEMAS
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import payloads, topics
-from shelfwatch.sources.tables import latest_version, path_exists, stream_source_path, table_path, write_version
-from shelfwatch.streaming.runner import batch_path, read_batches, run_available
+from shelfwatch.sources.tables import (
+    latest_version,
+    path_exists,
+    stream_source_path,
+    table_path,
+    version_path,
+    write_version,
+)
+from shelfwatch.streaming.runner import run_available
 
 HISTORY_COLUMNS = ("kind STRING, product_external_id STRING, variant_external_id STRING, seq BIGINT, "
                    "fetched_at TIMESTAMP, previous_value DOUBLE, new_value DOUBLE, change DOUBLE")
@@ -32,59 +39,75 @@ _PAIR_COLUMNS = ["product_external_id", "variant_external_id", "variant_id", "pr
                  "discount_rate", "stock_count", "is_active", "available", "max_months", "bank_options"]
 
 
-def _current(spark: SparkSession, root: str, name: str, initial: DataFrame) -> DataFrame:
-    latest = latest_version(spark, f"{root}/{name}")
-    return spark.read.parquet(latest) if latest else initial
+def _version_number(path: str | None) -> int:
+    return int(path.rsplit("=", 1)[1]) if path else 0
 
 
 def product_ingest(spark: SparkSession, location: str, work: str | None = None,
-                   max_files: int | None = None, topic_options: dict | None = None) -> DataFrame:
-    """Run the ingest stream over ``product_pages`` and return the history rows it appended."""
+                   max_files: int | None = None, topic_options: dict | None = None,
+                   checkpoint: str | None = None) -> DataFrame:
+    """Run the ingest stream over ``product_pages`` and return the history rows
+    appended to ``work`` so far.
+
+    Table versions are numbered on from the last version in ``work``: batch
+    ``n`` of this run reads version ``start + n`` and writes ``start + n + 1``,
+    so a retried batch reads and rewrites exactly what it did the first time,
+    and a later run (even with a fresh ``checkpoint``) continues from the
+    state; fetches already ingested add nothing.
+    """
     work = work or fresh_dir(spark, "product_ingest")
     t = Tables(spark, location)
     first_products = t.all("products")
     first_pairs = changes.stored_pairs(t.live("products"), t.live("variants")).select(*_PAIR_COLUMNS)
+    start = _version_number(latest_version(spark, f"{work}/products"))
+
+    def state(name: str, version: int, initial: DataFrame) -> DataFrame:
+        return spark.read.parquet(version_path(f"{work}/{name}", version)) if version else initial
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        products = _current(spark, work, "products", first_products)
-        pairs = _current(spark, work, "variants", first_pairs)
-        seen_root = f"{work}/ingested"
+        base, out = start + batch_id, start + batch_id + 1
+        products = state("products", base, first_products)
+        pairs = state("variants", base, first_pairs)
         payloads.rejected_product_pages(batch).write.mode("overwrite").parquet(
-            batch_path(f"{work}/quarantine", batch_id))
+            version_path(f"{work}/quarantine", out))
         docs = payloads.product_documents(batch)
-        if path_exists(spark, seen_root):
-            docs = docs.join(read_batches(spark, seen_root, "seq BIGINT"), "seq", "left_anti")
+        if base:
+            seen = (spark.read.option("basePath", f"{work}/ingested").parquet(f"{work}/ingested/version=*")
+                    .where(F.col("version") < out).select("seq"))
+            docs = docs.join(seen, "seq", "left_anti")
         docs = docs.cache()
-        changes.change_history(docs, pairs).write.mode("overwrite").parquet(batch_path(f"{work}/history", batch_id))
+        changes.change_history(docs, pairs).write.mode("overwrite").parquet(version_path(f"{work}/history", out))
         merged_products = changes.upsert_products(products, docs)
         stored_products = merged_products.select(
             "id", "created_at", "updated_at", F.lit(None).cast("timestamp").alias("deleted_at"), "external_id",
             "name", "description", "url", "is_active", "last_updated", "rating", "rating_count", "favorite_count",
             "comment_count")
         kept_deleted = products.where(F.col("deleted_at").isNotNull()).select(*stored_products.columns)
-        write_version(stored_products.unionByName(kept_deleted, allowMissingColumns=True), f"{work}/products",
-                      batch_id + 1)
+        write_version(stored_products.unionByName(kept_deleted), f"{work}/products", out)
         merged_pairs = changes.upsert_variants(pairs, docs).select(
             "product_external_id", F.col("external_id").alias("variant_external_id"),
             F.col("id").alias("variant_id"), *_PAIR_COLUMNS[3:])
-        write_version(merged_pairs, f"{work}/variants", batch_id + 1)
+        write_version(merged_pairs, f"{work}/variants", out)
         related_rows(docs, t.live("categories"), merged_products).write.mode("overwrite").parquet(
-            batch_path(f"{work}/related", batch_id))
-        docs.select("seq").write.mode("overwrite").parquet(batch_path(seen_root, batch_id))
+            version_path(f"{work}/related", out))
+        docs.select("seq").write.mode("overwrite").parquet(version_path(f"{work}/ingested", out))
         events = topics.encode_messages(changes.product_update_events(docs), "key",
                                         ["external_id", "name", "is_active", "last_updated"])
-        target = None if topic_options else batch_path(f"{work}/topics/{PRODUCT_UPDATES}", batch_id)
         if topic_options:
             topics.write_topic(events, PRODUCT_UPDATES, topic_options)
         else:
-            events.withColumn("topic", F.lit(PRODUCT_UPDATES)).write.mode("overwrite").parquet(target)
+            events.withColumn("topic", F.lit(PRODUCT_UPDATES)).write.mode("overwrite").parquet(
+                version_path(f"{work}/topics/{PRODUCT_UPDATES}", out))
         docs.unpersist()
 
     stream = (spark.readStream.schema(TABLE_SCHEMAS["product_pages"])
               .option("maxFilesPerTrigger", max_files or 1000)
               .parquet(stream_source_path(spark, table_path(location, "product_pages"))))
-    run_available(stream, process, f"{work}/checkpoint")
-    return read_batches(spark, f"{work}/history", HISTORY_COLUMNS)
+    run_available(stream, process, checkpoint or f"{work}/checkpoint")
+    if not path_exists(spark, f"{work}/history"):
+        return spark.createDataFrame([], HISTORY_COLUMNS)
+    return (spark.read.schema(HISTORY_COLUMNS).option("basePath", f"{work}/history")
+            .parquet(f"{work}/history/version=*").drop("version"))
 
 
 def product_ingest_job(spark: SparkSession, location: str) -> DataFrame:
