@@ -111,7 +111,7 @@ def alert_delete_requests(requests: DataFrame) -> DataFrame:
     staged = requests_of(requests, "delete_alert").withColumn("_b", _strict_body(ALERT_DELETE_DDL))
     path_id = strict_int_text(F.col("target"))
     ok = (path_id.isNotNull() & (path_id <= UINT32_MAX) & b.isNotNull() & b[CORRUPT].isNull()
-          & b["user_id"].isNotNull() & b["product_id"].isNotNull())
+          & (b["user_id"] >= 0) & (b["product_id"] >= 0))
     return staged.where(ok).select("request_id", "received_at", b["user_id"].alias("user_id"),
                                    b["product_id"].alias("product_id"))
 
