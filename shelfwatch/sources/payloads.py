@@ -22,6 +22,16 @@ def strict_json(body: Column, ddl: str) -> Column:
     return F.from_json(body, ddl, STRICT_JSON)
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated once per row.
+
+    A plain projection would let the optimizer push later filters below it
+    and repeat the parse once per reference; a one-element ``explode`` is a
+    generator, which filters on its output cannot be pushed through.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def _rejection(body: Column, doc: Column) -> Column:
     return (F.when(body.isNull(), F.lit("null_body"))
             .when(doc.isNull() | doc[CORRUPT].isNotNull(), F.lit("malformed")))
@@ -47,7 +57,7 @@ def _attrs(arr: Column) -> Column:
 def _decode_products(pages: DataFrame) -> DataFrame:
     doc = F.col("_doc")
     reason = _rejection(F.col("body"), doc).when(_s(doc["id"]) == "", F.lit("empty_id"))
-    return pages.withColumn("_doc", strict_json(F.col("body"), PRODUCT_DOC_DDL)).withColumn("reason", reason)
+    return with_parsed(pages, "_doc", strict_json(F.col("body"), PRODUCT_DOC_DDL)).withColumn("reason", reason)
 
 
 def product_documents(pages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -115,7 +125,7 @@ def parse_products(pages: DataFrame) -> DataFrame:
 
 def _decode_tree(pages: DataFrame) -> DataFrame:
     trees = pages.where(F.col("request_id") == TREE_REQUEST)
-    return (trees.withColumn("_doc", strict_json(F.col("body"), CATEGORY_TREE_DDL))
+    return (with_parsed(trees, "_doc", strict_json(F.col("body"), CATEGORY_TREE_DDL))
             .withColumn("reason", _rejection(F.col("body"), F.col("_doc"))))
 
 
@@ -140,7 +150,7 @@ def rejected_category_trees(catalog_pages: DataFrame) -> DataFrame:
 
 def _decode_listings(pages: DataFrame) -> DataFrame:
     listings = pages.where(F.col("request_id") != TREE_REQUEST)
-    return (listings.withColumn("_doc", strict_json(F.col("body"), LISTING_DDL))
+    return (with_parsed(listings, "_doc", strict_json(F.col("body"), LISTING_DDL))
             .withColumn("reason", _rejection(F.col("body"), F.col("_doc"))))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.expressions import strict_int_text
+from shelfwatch.sources.payloads import with_parsed
 from shelfwatch.schemas import (
     ALERT_DELETE_DDL,
     ALERT_REQUEST_DDL,
@@ -82,8 +83,8 @@ def requests_of(requests: DataFrame, route: str) -> DataFrame:
     return picked.withColumn("target", seg)
 
 
-def _strict_body(ddl: str) -> Column:
-    return F.from_json(F.col("body"), ddl, STRICT_JSON)
+def _with_body(df: DataFrame, ddl: str) -> DataFrame:
+    return with_parsed(df, "_b", F.from_json(F.col("body"), ddl, STRICT_JSON))
 
 
 def alert_create_requests(requests: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def alert_create_requests(requests: DataFrame) -> DataFrame:
     is not a JSON object with non-negative integer ids and a numeric
     threshold (then the fields are null).  Absent fields are 0."""
     b = F.col("_b")
-    staged = requests_of(requests, "create_alert").withColumn("_b", _strict_body(ALERT_REQUEST_DDL))
+    staged = _with_body(requests_of(requests, "create_alert"), ALERT_REQUEST_DDL)
     ok = (b.isNotNull() & b[CORRUPT].isNull()
           & (F.coalesce(b["user_id"], F.lit(0)) >= 0) & (F.coalesce(b["product_id"], F.lit(0)) >= 0)
           & (F.coalesce(b["variant_id"], F.lit(0)) >= 0))
@@ -108,7 +109,7 @@ def alert_delete_requests(requests: DataFrame) -> DataFrame:
     """Valid alert deletions: an unsigned 32-bit id in the path (ignored
     otherwise) and a JSON body with integer user_id and product_id."""
     b = F.col("_b")
-    staged = requests_of(requests, "delete_alert").withColumn("_b", _strict_body(ALERT_DELETE_DDL))
+    staged = _with_body(requests_of(requests, "delete_alert"), ALERT_DELETE_DDL)
     path_id = strict_int_text(F.col("target"))
     ok = (path_id.isNotNull() & (path_id <= UINT32_MAX) & b.isNotNull() & b[CORRUPT].isNull()
           & (b["user_id"] >= 0) & (b["product_id"] >= 0))
@@ -120,7 +121,7 @@ def priority_requests(requests: DataFrame) -> DataFrame:
     """Manual priority requests: external id from the path, priority from the
     body (absent means 0); ``valid_body`` false leaves priority null."""
     b = F.col("_b")
-    staged = requests_of(requests, "set_priority").withColumn("_b", _strict_body(PRIORITY_REQUEST_DDL))
+    staged = _with_body(requests_of(requests, "set_priority"), PRIORITY_REQUEST_DDL)
     ok = b.isNotNull() & b[CORRUPT].isNull()
     return staged.select("request_id", "received_at", F.col("target").alias("external_id"),
                          F.when(ok, F.coalesce(b["priority"], F.lit(0).cast("bigint"))).alias("priority"),
@@ -148,6 +149,6 @@ def mark_read_requests(requests: DataFrame) -> DataFrame:
 def read_all_requests(requests: DataFrame) -> DataFrame:
     """Mark-all-read requests; ``user_id`` null when the body has no integer user_id."""
     b = F.col("_b")
-    staged = requests_of(requests, "mark_all_read").withColumn("_b", _strict_body(READ_ALL_DDL))
+    staged = _with_body(requests_of(requests, "mark_all_read"), READ_ALL_DDL)
     ok = b.isNotNull() & b[CORRUPT].isNull() & b["user_id"].isNotNull()
     return staged.select("request_id", "received_at", F.when(ok, b["user_id"]).alias("user_id"))

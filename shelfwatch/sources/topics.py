@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.expressions import rfc3339_micros
+from shelfwatch.sources.payloads import with_parsed
 from shelfwatch.sources.tables import stream_source_path
 from shelfwatch.schemas import (
     CORRUPT,
@@ -84,12 +85,11 @@ def decode_all(records: DataFrame) -> DataFrame:
     upd = F.from_json(value, PRODUCT_UPDATE_DDL, STRICT_JSON)
     drop = F.from_json(value, PRICE_DROP_DDL, STRICT_JSON)
     prio = F.from_json(value, PRIORITY_UPDATE_DDL, STRICT_JSON)
-    stage = records.select(
-        "topic", "partition", "offset", "key", "value", "timestamp",
-        F.when(topic == PRODUCT_UPDATES, upd).alias("_u"),
-        F.when(topic == USER_NOTIFICATIONS, drop).alias("_d"),
-        F.when(topic == PRODUCT_PRIORITIES, prio).alias("_p"),
-    )
+    parsed = F.struct(F.when(topic == PRODUCT_UPDATES, upd).alias("_u"),
+                      F.when(topic == USER_NOTIFICATIONS, drop).alias("_d"),
+                      F.when(topic == PRODUCT_PRIORITIES, prio).alias("_p"))
+    stage = with_parsed(records.select("topic", "partition", "offset", "key", "value", "timestamp"), "_m", parsed)
+    stage = stage.select("*", "_m._u", "_m._d", "_m._p").drop("_m")
     u, d, p = F.col("_u"), F.col("_d"), F.col("_p")
     lu_text = u["last_updated"]
     lu = F.expr("try_cast(_u.last_updated AS TIMESTAMP)")
