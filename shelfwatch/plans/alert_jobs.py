@@ -186,20 +186,27 @@ def alert_flow_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ingested_price_history(t: Tables) -> DataFrame:
-    """Stored live price changes plus those that replaying the crawls adds,
-    with internal ids resolved through the merged catalog."""
-    docs = payloads.product_documents(t.raw("product_pages"))
+    """Stored live price changes plus those that replaying the crawls adds.
+
+    Replayed rows take the ids the catalog merge gives: the stored product and
+    variant ids, else the ids derived from the external ids.  Products whose
+    external id belongs to a soft-deleted product are left out, as the merge
+    leaves them out.
+    """
+    docs = payloads.product_documents(t.raw("product_pages")).select(
+        "seq", "fetched_at", "external_id", "installment_count", "variants")
     stored = changes.stored_pairs(t.live("products"), t.live("variants"))
-    products = changes.upsert_products(t.all("products"), docs).select(
-        F.col("external_id").alias("product_external_id"), F.col("id").alias("product_id"))
-    variants = changes.upsert_variants(stored, docs).select(
-        "product_external_id", F.col("external_id").alias("variant_external_id"), F.col("id").alias("variant_id"))
-    replayed = (changes.change_history(payloads.product_documents(t.raw("product_pages"), dedupe=False), stored)
-                .where(F.col("kind") == "price")
-                .join(products, "product_external_id").join(variants, ["product_external_id", "variant_external_id"]))
-    new_rows = replayed.select(
+    replayed = changes.change_history(docs, stored).where(F.col("kind") == "price")
+    products = t.all("products").select(F.col("external_id").alias("product_external_id"),
+                                        F.col("id").alias("_pid"), F.col("deleted_at").alias("_pdel"))
+    pair_ids = stored.select("product_external_id", "variant_external_id", F.col("variant_id").alias("_vid"))
+    resolved = (replayed.join(products, "product_external_id", "left").where(F.col("_pdel").isNull())
+                .join(pair_ids, ["product_external_id", "variant_external_id"], "left"))
+    new_rows = resolved.select(
         hashed_id("price_change", "seq", "product_external_id", "variant_external_id").alias("id"),
-        F.col("fetched_at").alias("created_at"), "product_id", "variant_id",
+        F.col("fetched_at").alias("created_at"),
+        F.coalesce("_pid", hashed_id("product", "product_external_id")).alias("product_id"),
+        F.coalesce("_vid", hashed_id("variant", "product_external_id", "variant_external_id")).alias("variant_id"),
         F.col("previous_value").alias("previous_price"), F.col("new_value").alias("new_price"),
         F.col("change").alias("change_percent"))
     old_rows = t.live("price_histories").select("id", "created_at", "product_id", "variant_id", "previous_price",
