@@ -126,3 +126,34 @@ def test_events_carry_the_actual_drop(spark, sf001):
         assert r.key == f"price-drop-{r.user_id}-{r.product_id}"
         assert r.discount_percent == -((r.new_price - r.previous_price) / r.previous_price) * 100 or \
             r.previous_price == 0
+
+
+def _fold_model(rows):
+    out, by = set(), {}
+    for k, o, t in rows:
+        by.setdefault(k, []).append((t, o))
+    for k, v in by.items():
+        stamp = None
+        for t, o in sorted(v):
+            if stamp is None or (t - stamp) > dt.timedelta(hours=24):
+                out.add((k, o))
+                stamp = t
+    return out
+
+
+def test_distributed_cooldown_equals_the_fold(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for key in range(6):
+        h = 0.0
+        for off in range(rng.randint(1, 300)):
+            h += rng.choice([0, 0.5, 1, 3, 7, 12, 24, 24, 25, 30, 50]) * rng.random() * 2
+            rows.append((key, off, _hours(h)))
+    rows += [(99, i, _hours(h)) for i, h in enumerate([0, 10, 24, 25, 48, 50, 50, 74, 75])]
+    cands = spark.createDataFrame(rows, "k bigint, offset bigint, t timestamp")
+    want = _fold_model(rows)
+    assert {tuple(r) for r in alerts.cooldown_fires(cands, ["k"]).collect()} == want
+    assert {tuple(r) for r in alerts.cooldown_fires(cands, ["k"], fold_limit=3).collect()} == want
+    assert {(r.k, r.offset) for r in alerts.cooldown_fires_distributed(cands, ["k"]).collect()} == want
