@@ -136,35 +136,35 @@ def alert_lifetimes(all_alert_rows: DataFrame, deletes: DataFrame) -> DataFrame:
     """When each alert exists: from its request's time (always, for a
     favorite's default alert) until the delete request that removed it.
 
-    Per (user, product), creations and deletions are folded in time order; a
-    delete removes the first alert in alert order that exists at that time.
+    Per (user, product) the alerts form a queue in alert order (which is their
+    creation order) and each delete removes the head if there is one.  With
+    creations as +1 and deletes as -1 in time order, a delete finds the queue
+    empty exactly when the running sum reaches a new low below zero, so the
+    m-th successful delete removes the m-th alert.  Everything is running
+    sums over the pair's events; no pair is gathered into one row.
     """
     keys = ["user_id", "product_id"]
-    creates = all_alert_rows.select(
-        *keys, F.struct(
-            F.when(F.col("alert_kind") == 0, F.lit(None).cast("bigint")).otherwise(F.col("alert_k1")).alias("tm"),
-            F.col("alert_kind").alias("kind"), F.col("alert_k1").alias("k1"), F.col("alert_k2").alias("k2"),
-            F.lit(0).alias("op"), F.col("source_id").alias("sid")).alias("e"))
-    dels = deletes.select(*keys, F.struct(
-        F.unix_micros("received_at").alias("tm"), F.lit(2).alias("kind"), F.lit(0).cast("bigint").alias("k1"),
-        F.col("request_id").alias("k2"), F.lit(1).alias("op"), F.lit(None).cast("string").alias("sid")).alias("e"))
-    events = creates.unionByName(dels).groupBy(*keys).agg(F.sort_array(F.collect_list("e")).alias("_e"))
-    init = F.struct(F.array().cast("array<string>").alias("alive"),
-                    F.array().cast("array<struct<sid:string,tm:bigint>>").alias("removed"))
-
-    def step(acc, e):
-        alive, removed = acc["alive"], acc["removed"]
-        on_create = F.struct(F.array_append(alive, e["sid"]).alias("alive"), removed.alias("removed"))
-        on_delete = F.struct(F.slice(alive, 2, F.greatest(F.size(alive), F.lit(1))).alias("alive"),
-                             F.array_append(removed, F.struct(F.element_at(alive, 1).alias("sid"),
-                                                              e["tm"].alias("tm"))).alias("removed"))
-        return (F.when(e["op"] == 0, on_create)
-                .when(F.size(alive) > 0, on_delete).otherwise(acc))
-
-    folded = events.select(*keys, F.aggregate("_e", init, step)["removed"].alias("_r"))
-    removed = folded.select(*keys, F.explode("_r").alias("r")).select(
-        *keys, F.col("r.sid").alias("source_id"), F.col("r.tm").alias("_until"))
-    out = all_alert_rows.join(removed, [*keys, "source_id"], "left")
+    created = all_alert_rows.select(
+        *keys, F.when(F.col("alert_kind") == 0, F.lit(None).cast("bigint")).otherwise(F.col("alert_k1")).alias("_tm"),
+        F.col("alert_kind").alias("_kind"), F.col("alert_k1").alias("_k1"), F.col("alert_k2").alias("_k2"),
+        F.lit(1).alias("_delta"), F.col("source_id").alias("_sid"))
+    removed = deletes.select(
+        *keys, F.unix_micros("received_at").alias("_tm"), F.lit(2).alias("_kind"), F.lit(0).cast("bigint").alias("_k1"),
+        F.col("request_id").alias("_k2"), F.lit(-1).alias("_delta"), F.lit(None).cast("string").alias("_sid"))
+    w = (Window.partitionBy(*keys).orderBy(F.col("_tm").asc_nulls_first(), "_kind", "_k1", "_k2")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    events = created.unionByName(removed).select(
+        "*", F.sum("_delta").over(w).alias("_sum"),
+        F.sum(F.when(F.col("_delta") < 0, 1).otherwise(0)).over(w).alias("_deletes"),
+        F.sum(F.when(F.col("_delta") > 0, 1).otherwise(0)).over(w).alias("_created"))
+    events = events.select("*", (-F.least(F.lit(0), F.min("_sum").over(w))).alias("_failed"))
+    events = events.select("*", F.lag("_failed", 1, 0).over(
+        Window.partitionBy(*keys).orderBy(F.col("_tm").asc_nulls_first(), "_kind", "_k1", "_k2")).alias("_failed_before"))
+    ok_deletes = events.where((F.col("_delta") < 0) & (F.col("_failed") == F.col("_failed_before"))).select(
+        *keys, (F.col("_deletes") - F.col("_failed")).alias("_nth"), F.col("_tm").alias("_until"))
+    alerts_nth = events.where(F.col("_delta") > 0).select(*keys, F.col("_created").alias("_nth"), "_sid")
+    ends = alerts_nth.join(ok_deletes, [*keys, "_nth"]).select(*keys, F.col("_sid").alias("source_id"), "_until")
+    out = all_alert_rows.join(ends, [*keys, "source_id"], "left")
     return out.select("*", F.when(F.col("alert_kind") == 1, F.col("alert_k1")).alias("_from"))
 
 

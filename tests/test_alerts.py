@@ -157,3 +157,22 @@ def test_distributed_cooldown_equals_the_fold(spark):
     assert {tuple(r) for r in alerts.cooldown_fires(cands, ["k"]).collect()} == want
     assert {tuple(r) for r in alerts.cooldown_fires(cands, ["k"], fold_limit=3).collect()} == want
     assert {(r.k, r.offset) for r in alerts.cooldown_fires_distributed(cands, ["k"]).collect()} == want
+
+
+def test_deletes_over_time_remove_the_oldest_existing_alert(spark):
+    base = int(T0.timestamp() * 1_000_000)
+    al = _alerts(spark, [("favorite", "1", 1, 1, 0, 10.0, 0, 1, ""), ("request", "r1", 1, 1, 0, 10.0, 1, base + 100, "r1"),
+                         ("request", "r2", 1, 1, 0, 10.0, 1, base + 300, "r2"),
+                         ("request", "r3", 1, 1, 0, 10.0, 1, base + 500, "r3"),
+                         ("request", "q1", 2, 1, 0, 10.0, 1, base + 200, "q1")])
+
+    def at(m):
+        return T0 + dt.timedelta(microseconds=m)
+
+    dels = spark.createDataFrame([("d1", at(50), 1, 1), ("d2", at(60), 1, 1), ("d3", at(70), 1, 1),
+                                  ("d4", at(400), 1, 1), ("e1", at(100), 2, 1), ("e2", at(300), 2, 1)],
+                                 "request_id string, received_at timestamp, user_id bigint, product_id bigint")
+    got = {r.source_id: (None if r._until is None else r._until - base)
+           for r in alert_jobs.alert_lifetimes(al, dels).collect()}
+    # d2 and d3 find the queue empty; r1 is created later and removed by d4.
+    assert got == {"1": 50, "r1": 400, "r2": None, "r3": None, "q1": 300}
