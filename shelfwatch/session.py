@@ -37,6 +37,29 @@ def build_session(master: str | None = None, app: str = "shelfwatch",
     return spark
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(input_bytes: int, cores: int) -> int:
+    """Shuffle partitions for an input of ``input_bytes``: about 256 MB each,
+    at least two waves of the cluster's cores.  Adaptive execution then
+    coalesces small ones, so erring high is cheap."""
+    return max(2 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+
+
+def size_for_input(spark: SparkSession, location: str) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the tables under
+    ``location`` (one listing, no data read) and return it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength()
+    n = partitions_for(int(size), spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES // 2))
+    return n
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Day buckets and timestamp literals are UTC throughout the library."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
