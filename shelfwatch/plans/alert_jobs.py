@@ -214,28 +214,65 @@ def ingested_price_history(t: Tables) -> DataFrame:
     return old_rows.unionByName(new_rows)
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def newest_as_of_updates(history: DataFrame, updates: DataFrame, n: int = alerts.RECENT_CHANGES) -> DataFrame:
-    """Each update's product's ``n`` newest changes as of the update time.
+    """Each update's product's ``n`` newest changes as of the update time
+    (changes at the same time count; ties: higher id first).
 
     A join on ``created_at <= t`` would grow with the square of a product's
-    history.  Instead each history row carries the array of the ``n`` rows up
-    to it (a bounded frame), updates are merged into the same time order
-    (history first at equal times), and each update takes the array of the
-    latest history row before it.
+    history, and one window over a product's whole history would put a busy
+    product in one task.  The work is split by (product, day) instead:
+
+    * within a day, each change carries the ``n`` newest changes of that day
+      up to it (a bounded frame), and each update takes the array of the
+      latest change before it (a running frame);
+    * across days, the ``n`` newest changes before a day come from at most
+      ``n`` earlier days that have changes, so they are read off a small
+      per-product table of days.
     """
     keys = ["product_id"]
-    h_order = Window.partitionBy(*keys).orderBy("created_at", "id")
-    h = history.select(*keys, "created_at", "id", F.collect_list(F.struct(
-        F.col("id").alias("history_id"), "variant_id", "previous_price", "new_price", "change_percent",
-        "created_at")).over(h_order.rowsBetween(-(n - 1), 0)).alias("_last"))
-    h = h.select(*keys, F.col("created_at").alias("_t"), F.lit(0).alias("_kind"), F.col("id").alias("_o"),
-                 "_last", F.lit(None).cast("bigint").alias("offset"))
-    u = updates.select(*keys, F.col("t").alias("_t"), F.lit(1).alias("_kind"), F.col("offset").alias("_o"),
-                       F.lit(None).cast(h.schema["_last"].dataType).alias("_last"), "offset")
-    w = Window.partitionBy(*keys).orderBy("_t", "_kind", "_o").rowsBetween(Window.unboundedPreceding, 0)
-    merged = h.unionByName(u).select(*keys, "_kind", "offset", F.last("_last", ignorenulls=True).over(w).alias("_a"))
-    per_update = merged.where((F.col("_kind") == 1) & F.col("_a").isNotNull())
-    ranked = per_update.select(*keys, "offset", F.posexplode(F.reverse("_a")).alias("_pos", "c"))
+    change = F.struct(F.col("created_at"), F.col("id").alias("history_id"), "variant_id", "previous_price",
+                      "new_price", "change_percent")
+    # A change without a time counts as the oldest, in a day before all others.
+    day = F.coalesce(F.floor(F.unix_micros("created_at") / F.lit(DAY_MICROS)), F.lit(-(1 << 40)).cast("bigint"))
+    hist = history.select(*keys, "created_at", "id", day.alias("_day"), change.alias("_c"))
+    upd = updates.select(*keys, "offset", "t", F.floor(F.unix_micros("t") / F.lit(DAY_MICROS)).alias("_day"))
+
+    def newest(arr):
+        return F.slice(F.reverse(F.array_sort(arr)), 1, n)
+
+    # Within a day: rolling n newest changes up to each change.
+    in_day = Window.partitionBy(*keys, "_day").orderBy("created_at", "id")
+    rolled = hist.select(*keys, "_day", "created_at", "id",
+                         F.collect_list("_c").over(in_day.rowsBetween(-(n - 1), 0)).alias("_arr"))
+    # Per day: its n newest changes; per product, the n newest before each day.
+    last_of_day = hist.select("*", F.row_number().over(
+        Window.partitionBy(*keys, "_day").orderBy(F.col("created_at").desc(), F.col("id").desc())).alias("_r"))
+    days = last_of_day.where(F.col("_r") <= n).groupBy(*keys, "_day").agg(F.collect_list("_c").alias("_day_arr"))
+    through = days.select(*keys, "_day", newest(F.flatten(F.collect_list("_day_arr").over(
+        Window.partitionBy(*keys).orderBy("_day").rowsBetween(-(n - 1), 0)))).alias("_through"))
+    asked = upd.select(*keys, "_day").distinct()
+    probe = asked.select(*keys, "_day", F.lit(0).alias("_k"), F.lit(None).cast(through.schema["_through"].dataType)
+                         .alias("_through"))
+    known = through.select(*keys, "_day", F.lit(1).alias("_k"), "_through")
+    before = Window.partitionBy(*keys).orderBy("_day", "_k").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (probe.unionByName(known).select(*keys, "_day", "_k", F.last("_through", ignorenulls=True)
+                                             .over(before).alias("_carry"))
+             .where(F.col("_k") == 0).drop("_k"))
+    # Updates take the rolling array of the latest change of their day before them.
+    merged = rolled.select(*keys, "_day", F.col("created_at").alias("_t"), F.lit(0).alias("_k"),
+                           F.col("id").alias("_o"), "_arr", F.lit(None).cast("bigint").alias("offset"))
+    merged = merged.unionByName(upd.select(*keys, "_day", F.col("t").alias("_t"), F.lit(1).alias("_k"),
+                                           F.col("offset").alias("_o"),
+                                           F.lit(None).cast(rolled.schema["_arr"].dataType).alias("_arr"), "offset"))
+    running = Window.partitionBy(*keys, "_day").orderBy("_t", "_k", "_o").rowsBetween(Window.unboundedPreceding, 0)
+    per_update = merged.select(*keys, "_day", "_k", "offset",
+                               F.last("_arr", ignorenulls=True).over(running).alias("_within")).where(F.col("_k") == 1)
+    joined = per_update.join(carry, [*keys, "_day"], "left")
+    combined = newest(F.concat(F.coalesce("_within", F.array()), F.coalesce("_carry", F.array())))
+    ranked = joined.select(*keys, "offset", F.posexplode(combined).alias("_pos", "c"))
     return ranked.select("offset", *keys, F.col("c.history_id").alias("history_id"),
                          (F.col("_pos") + 1).cast("int").alias("rank"), "c.variant_id", "c.previous_price",
                          "c.new_price", "c.change_percent", "c.created_at")

@@ -176,3 +176,28 @@ def test_deletes_over_time_remove_the_oldest_existing_alert(spark):
            for r in alert_jobs.alert_lifetimes(al, dels).collect()}
     # d2 and d3 find the queue empty; r1 is created later and removed by d4.
     assert got == {"1": 50, "r1": 400, "r2": None, "r3": None, "q1": 300}
+
+
+def test_newest_changes_as_of_each_update_match_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    hist, ups = [], []
+    hid = 0
+    for product in range(4):
+        for _ in range(rng.randint(0, 60)):
+            hid += 1
+            h = rng.choice([0, 0, 5, 30, 31, 80, 200]) + rng.randint(0, 40) * 0.5
+            hist.append((hid, product, _hours(h), 7, 10.0, 9.0, -10.0))
+        for off in range(rng.randint(1, 15)):
+            ups.append((product * 100 + off, product, _hours(rng.choice([-5, 0, 10, 30, 31, 90, 300]) +
+                                                               rng.randint(0, 20) * 0.5)))
+    hdf = spark.createDataFrame(hist, "id bigint, product_id bigint, created_at timestamp, variant_id bigint, "
+                                      "previous_price double, new_price double, change_percent double")
+    udf = spark.createDataFrame(ups, "offset bigint, product_id bigint, t timestamp")
+    want = set()
+    for off, product, t in ups:
+        rows = sorted((r for r in hist if r[1] == product and r[2] <= t), key=lambda r: (r[2], r[0]), reverse=True)
+        want |= {(off, r[0], i + 1) for i, r in enumerate(rows[:10])}
+    got = {(r.offset, r.history_id, r.rank) for r in alert_jobs.newest_as_of_updates(hdf, udf).collect()}
+    assert got == want
