@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on: UTC day buckets, adaptive re-planning with
 # skew splitting for the hot product, and ANSI arithmetic.
@@ -88,6 +88,13 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
+    so that later reads neither recompute it nor depend on lost executors."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, never-used folder under the work folder for one run of one job."""
     path = f"{work_dir(spark)}/shelfwatch/{purpose}/{uuid.uuid4().hex}"
