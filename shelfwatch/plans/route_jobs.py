@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.ranking import quantile_bucket
 from shelfwatch.operators import catalog, routes
 from shelfwatch.plans.context import Tables
 from shelfwatch.sources import payloads, requests, topics
@@ -29,6 +30,22 @@ def price_history_requests_job(spark: SparkSession, location: str) -> DataFrame:
         "change_percent")
 
 
+def product_list_requests_job(spark: SparkSession, location: str, buckets: int = 64) -> DataFrame:
+    """Each logged product-list request answered against the live products:
+    its page by id under its filters, with the filtered total.  Requests with
+    a non-integer category or brand get no rows."""
+    t = Tables(spark, location)
+    params = routes.product_list_params(requests.requests_of(t.raw("api_requests"), "list_products"))
+    products = t.live("products")
+    patterns = sorted(r.pattern for r in params.where(F.col("status") == "ok").select("pattern").distinct()
+                      .collect())
+    empty = ("request_id STRING, page BIGINT, limit BIGINT, position INT, id BIGINT, external_id STRING, "
+             "name STRING, is_active BOOLEAN, category_id BIGINT, brand_id BIGINT, total BIGINT")
+    if not patterns:
+        return spark.createDataFrame([], empty)
+    return routes.product_pages(params, products, patterns, quantile_bucket(products, "id", buckets))
+
+
 def quarantine_report_job(spark: SparkSession, location: str) -> DataFrame:
     """Rejected inputs by source and reason, with when they were first and last seen."""
     t = Tables(spark, location)
