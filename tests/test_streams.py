@@ -70,3 +70,18 @@ def test_ingest_stream_equals_batch_and_adds_nothing_twice(spark, sf001, scratch
     assert rows == want
     replay = ingest_stream.product_ingest(spark, src, work=work, checkpoint=f"{scratch}/again", max_files=1)
     assert replay.count() == len(rows)
+
+
+def test_cooldown_state_carries_across_batches(spark, sf001, scratch):
+    from shelfwatch.streaming import alerts as alert_streams
+
+    src = f"{scratch}/src"
+    _split_copy(spark, sf001, src, "topic_records", ["offset"], 3)
+    for name in ("products", "price_histories", "variants", "user_favorites", "api_requests", "users"):
+        Tables(spark, sf001).raw(name).write.parquet(f"{src}/{name}.parquet")
+    _, split_sink = alert_streams.alert_candidate_stream(spark, src, work=f"{scratch}/c", max_files=1)
+    split = {tuple(r) for r in alert_streams.cooldown_stream(spark, split_sink, work=f"{scratch}/f",
+                                                               max_files=1).collect()}
+    _, whole_sink = alert_streams.alert_candidate_stream(spark, sf001, work=f"{scratch}/c2")
+    whole = {tuple(r) for r in alert_streams.cooldown_stream(spark, whole_sink, work=f"{scratch}/f2").collect()}
+    assert whole and split == whole
