@@ -36,7 +36,7 @@ def list_products(products: DataFrame, category: int | None = None, brand: int |
     Filters left as None (or an empty ``active``) are skipped.  ``active`` of
     ``"true"`` keeps active products; any other text keeps inactive ones.
     The page is a distributed top-k (``offset + limit`` rows per partition),
-    and the total is one partial aggregate.
+    and the total is a scalar subquery over one partial aggregate.
     """
     page, limit, offset = page_bounds(page, limit)
     rows = products
@@ -47,11 +47,11 @@ def list_products(products: DataFrame, category: int | None = None, brand: int |
     if active:
         rows = rows.where(F.col("is_active") == F.lit(active == "true"))
     rows = rows.select("id", "external_id", "name", "is_active", "category_id", "brand_id")
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
     page_rows = rows.orderBy("id").offset(offset).limit(limit)
     numbered = page_rows.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("int"))
-    return numbered.crossJoin(total).select("position", "id", "external_id", "name", "is_active", "category_id",
-                                            "brand_id", "total")
+    return numbered.select("position", "id", "external_id", "name", "is_active", "category_id", "brand_id",
+                           total.alias("total"))
 
 
 def product_details(products: DataFrame, categories: DataFrame, variants: DataFrame) -> DataFrame:

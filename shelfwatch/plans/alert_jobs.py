@@ -193,7 +193,8 @@ def ingested_price_history(t: Tables) -> DataFrame:
     external id belongs to a soft-deleted product are left out, as the merge
     leaves them out.
     """
-    docs = payloads.product_documents(t.raw("product_pages")).select(
+    # Copies of a fetch are dropped inside the change walk; no separate shuffle.
+    docs = payloads.product_documents(t.raw("product_pages"), dedupe=False).select(
         "seq", "fetched_at", "external_id", "installment_count", "variants")
     stored = changes.stored_pairs(t.live("products"), t.live("variants"))
     replayed = changes.change_history(docs, stored).where(F.col("kind") == "price")

@@ -13,8 +13,11 @@ from shelfwatch.sources import payloads
 from shelfwatch.sources.tables import hashed_id, write_version
 
 
-def _docs(t: Tables) -> DataFrame:
-    return payloads.product_documents(t.raw("product_pages"))
+def _docs(t: Tables, dedupe: bool = True) -> DataFrame:
+    """Accepted documents.  Copies of a fetch are identical, so jobs whose
+    result is a min/max per key or a distinct set pass ``dedupe=False`` and
+    save the shuffle that removes them."""
+    return payloads.product_documents(t.raw("product_pages"), dedupe=dedupe)
 
 
 def parse_products_job(spark: SparkSession, location: str) -> DataFrame:
@@ -34,15 +37,15 @@ def extract_products_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def extract_brands_job(spark: SparkSession, location: str) -> DataFrame:
-    return normalize.extract_brands(_docs(Tables(spark, location)))
+    return normalize.extract_brands(_docs(Tables(spark, location), dedupe=False))
 
 
 def extract_sellers_job(spark: SparkSession, location: str) -> DataFrame:
-    return normalize.extract_sellers(_docs(Tables(spark, location)))
+    return normalize.extract_sellers(_docs(Tables(spark, location), dedupe=False))
 
 
 def extract_category_refs_job(spark: SparkSession, location: str) -> DataFrame:
-    return normalize.extract_category_refs(_docs(Tables(spark, location)))
+    return normalize.extract_category_refs(_docs(Tables(spark, location), dedupe=False))
 
 
 def extract_images_job(spark: SparkSession, location: str) -> DataFrame:
@@ -71,12 +74,12 @@ def _stored(t: Tables) -> DataFrame:
 
 def price_changes_job(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    return changes.price_changes(_docs(t), _stored(t))
+    return changes.price_changes(_docs(t, dedupe=False), _stored(t))
 
 
 def stock_changes_job(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    return changes.stock_changes(_docs(t), _stored(t))
+    return changes.stock_changes(_docs(t, dedupe=False), _stored(t))
 
 
 def change_history_job(spark: SparkSession, location: str) -> DataFrame:
@@ -91,7 +94,7 @@ def upsert_products_job(spark: SparkSession, location: str, output: str | None =
     """Merged products; with ``output`` the merge is written as a new version
     there (the stored table being read is never overwritten) and read back."""
     t = Tables(spark, location)
-    merged = changes.upsert_products(t.all("products"), _docs(t))
+    merged = changes.upsert_products(t.all("products"), _docs(t, dedupe=False))
     if output:
         return spark.read.parquet(write_version(merged, f"{output}/products", 1))
     return merged
@@ -103,7 +106,7 @@ def upsert_products_run(spark: SparkSession, location: str) -> DataFrame:
 
 def upsert_variants_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     t = Tables(spark, location)
-    merged = changes.upsert_variants(_stored(t), _docs(t))
+    merged = changes.upsert_variants(_stored(t), _docs(t, dedupe=False))
     if output:
         return spark.read.parquet(write_version(merged, f"{output}/variants", 1))
     return merged
@@ -187,6 +190,6 @@ def related_rows(docs: DataFrame, stored_categories: DataFrame, products: DataFr
 
 def upsert_related_job(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    docs = _docs(t)
+    docs = _docs(t, dedupe=False)
     products = changes.upsert_products(t.all("products"), docs)
     return related_rows(docs, t.live("categories"), products)

@@ -51,15 +51,16 @@ def hashed_id(namespace: str, *keys: Column | str) -> Column:
 
 
 def assert_unique(df: DataFrame, column: str) -> DataFrame:
-    """Fail the job if ``column`` repeats (a derived id collided)."""
-    from pyspark.sql import Window
-
-    dup = F.count(F.lit(1)).over(Window.partitionBy(column))
-    checked = df.withColumn("_dup", dup)
-    return checked.withColumn(
-        "_dup", F.when(F.col("_dup") > 1, F.raise_error(F.concat(F.lit(f"duplicate {column}: "),
-                                                                     F.col(column).cast("string"))))
-    ).drop("_dup")
+    """Fail the job if ``column`` repeats (a derived id collided).
+
+    The check counts repeated values of that one column (a partial aggregate
+    that shuffles only the column) and is attached as a scalar subquery, so
+    the rows themselves are not reshuffled."""
+    repeated = (df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .agg(F.count(F.lit(1))).scalar())
+    # A filter predicate, so the optimizer cannot prune the check away.
+    check = F.when(repeated > 0, F.raise_error(F.lit(f"duplicate {column} in merged table"))).otherwise(F.lit(True))
+    return df.where(check)
 
 
 def append_rows(existing: DataFrame, new_rows: DataFrame, as_of, id_col: str = "id") -> DataFrame:

@@ -100,3 +100,14 @@ def test_categories_merge_resolves_parents(spark, sf001):
         latest[r.external_id] = r
     for ext, r in latest.items():
         assert cats[ext].name == r.name and cats[ext].level == r.level and cats[ext].is_active
+
+
+def test_a_repeated_derived_id_fails_the_job(spark):
+    import pytest
+
+    from shelfwatch.sources.tables import assert_unique
+
+    ok = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    assert assert_unique(ok, "id").count() == 2
+    with pytest.raises(Exception, match="duplicate id"):
+        assert_unique(spark.createDataFrame([(1, "a"), (1, "b")], "id bigint, v string"), "id").collect()
