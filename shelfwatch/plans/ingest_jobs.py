@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import changes, normalize
 from shelfwatch.plans.context import Tables
-from shelfwatch.session import fresh_dir
+from shelfwatch.session import checkpointed, fresh_dir
 from shelfwatch.sources import payloads
 from shelfwatch.sources.tables import hashed_id, write_version
 
@@ -190,6 +190,17 @@ def related_rows(docs: DataFrame, stored_categories: DataFrame, products: DataFr
 
 def upsert_related_job(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    docs = _docs(t, dedupe=False)
-    products = changes.upsert_products(t.all("products"), docs)
+    # Eight outputs come from the same documents: parse them once.
+    docs = checkpointed(_docs(t, dedupe=False).drop("description"))
+    products = product_ids(t.all("products"), docs)
     return related_rows(docs, t.live("categories"), products)
+
+
+def product_ids(stored_all: DataFrame, docs: DataFrame) -> DataFrame:
+    """(external_id, id) of every product the merge keeps: the stored id, else
+    the id derived from the external id; ids held by deleted products are left
+    out, as the merge leaves them out."""
+    stored = stored_all.select("external_id", F.col("id").alias("_sid"), F.col("deleted_at").alias("_del"))
+    seen = docs.select("external_id").distinct()
+    j = stored.join(seen, "external_id", "full_outer").where(F.col("_del").isNull())
+    return j.select("external_id", F.coalesce("_sid", hashed_id("product", "external_id")).alias("id"))
