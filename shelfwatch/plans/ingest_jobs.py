@@ -196,6 +196,36 @@ def upsert_related_job(spark: SparkSession, location: str) -> DataFrame:
     return related_rows(docs, t.live("categories"), products)
 
 
+def product_references(merged: DataFrame, stored_all: DataFrame, docs: DataFrame, related: DataFrame) -> DataFrame:
+    """``category_id``, ``brand_id`` and ``seller_id`` for the merged products.
+
+    A fetched product takes the category, brand and seller named by its latest
+    fetch, resolved to ids through the related rows; a product that was not
+    fetched keeps its stored references."""
+    latest = docs.groupBy("external_id").agg(F.max_by(
+        F.struct("category_external_id", "brand_external_id", "seller_external_id"),
+        F.struct("fetched_at", "seq")).alias("_ref"))
+
+    def ids(table: str, name: str) -> DataFrame:
+        return related.where(F.col("table") == table).select(F.col("external_id").alias(f"_{name}_ext"),
+                                                              F.col("id").alias(f"_{name}_id"))
+
+    stored = stored_all.select("external_id", F.col("category_id").alias("_sc"), F.col("brand_id").alias("_sb"),
+                               F.col("seller_id").alias("_ss"))
+    j = (merged.join(latest, "external_id", "left").join(stored, "external_id", "left")
+         .withColumn("_category_ext", F.col("_ref.category_external_id"))
+         .withColumn("_brand_ext", F.col("_ref.brand_external_id"))
+         .withColumn("_seller_ext", F.col("_ref.seller_external_id"))
+         .join(ids("categories", "category"), "_category_ext", "left")
+         .join(ids("brands", "brand"), "_brand_ext", "left")
+         .join(ids("sellers", "seller"), "_seller_ext", "left"))
+    fetched = F.col("_ref").isNotNull()
+    return j.select(*merged.columns,
+                    F.when(fetched, F.col("_category_id")).otherwise(F.col("_sc")).alias("category_id"),
+                    F.when(fetched, F.col("_brand_id")).otherwise(F.col("_sb")).alias("brand_id"),
+                    F.when(fetched, F.col("_seller_id")).otherwise(F.col("_ss")).alias("seller_id"))
+
+
 def product_ids(stored_all: DataFrame, docs: DataFrame) -> DataFrame:
     """(external_id, id) of every product the merge keeps: the stored id, else
     the id derived from the external id; ids held by deleted products are left

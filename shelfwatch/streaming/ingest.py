@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import changes
 from shelfwatch.plans.context import Tables
-from shelfwatch.plans.ingest_jobs import related_rows
+from shelfwatch.plans.ingest_jobs import product_references, related_rows
 from shelfwatch.schemas import PRODUCT_UPDATES, TABLE_SCHEMAS
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import payloads, topics
@@ -78,18 +78,20 @@ def product_ingest(spark: SparkSession, location: str, work: str | None = None,
         docs = docs.cache()
         changes.change_history(docs, pairs).write.mode("overwrite").parquet(version_path(f"{work}/history", out))
         merged_products = changes.upsert_products(products, docs)
-        stored_products = merged_products.select(
+        related = related_rows(docs, t.live("categories"), merged_products)
+        related.write.mode("overwrite").parquet(version_path(f"{work}/related", out))
+        related = spark.read.parquet(version_path(f"{work}/related", out))
+        with_refs = product_references(merged_products, products, docs, related)
+        stored_products = with_refs.select(
             "id", "created_at", "updated_at", F.lit(None).cast("timestamp").alias("deleted_at"), "external_id",
-            "name", "description", "url", "is_active", "last_updated", "rating", "rating_count", "favorite_count",
-            "comment_count")
+            "name", "description", "url", "is_active", "category_id", "brand_id", "seller_id", "rating",
+            "rating_count", "favorite_count", "comment_count", "last_updated")
         kept_deleted = products.where(F.col("deleted_at").isNotNull()).select(*stored_products.columns)
         write_version(stored_products.unionByName(kept_deleted), f"{work}/products", out)
         merged_pairs = changes.upsert_variants(pairs, docs).select(
             "product_external_id", F.col("external_id").alias("variant_external_id"),
             F.col("id").alias("variant_id"), *_PAIR_COLUMNS[3:])
         write_version(merged_pairs, f"{work}/variants", out)
-        related_rows(docs, t.live("categories"), merged_products).write.mode("overwrite").parquet(
-            version_path(f"{work}/related", out))
         docs.select("seq").write.mode("overwrite").parquet(version_path(f"{work}/ingested", out))
         events = topics.encode_messages(changes.product_update_events(docs), "key",
                                         ["external_id", "name", "is_active", "last_updated"])
