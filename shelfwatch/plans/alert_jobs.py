@@ -10,7 +10,7 @@ from shelfwatch.operators import alerts, changes
 from shelfwatch.plans.context import Tables
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import payloads, requests, topics
-from shelfwatch.sources.tables import hashed_id, write_version
+from shelfwatch.sources.tables import hashed_id, publish
 from shelfwatch.schemas import USER_NOTIFICATIONS
 
 
@@ -68,8 +68,8 @@ def alert_table_build_job(spark: SparkSession, location: str, output: str | None
         hashed_id("favorite", "user_id", "product_id").alias("id"), "created_at",
         F.col("created_at").alias("updated_at"), F.lit(None).cast("timestamp").alias("deleted_at"),
         "user_id", "product_id")
-    write_version(favorites.unionByName(missing), f"{output}/user_favorites", 1)
-    return spark.read.parquet(write_version(table, f"{output}/price_alerts", 1))
+    publish(favorites.unionByName(missing), f"{output}/user_favorites")
+    return spark.read.parquet(publish(table, f"{output}/price_alerts"))
 
 
 def alert_table_build_run(spark: SparkSession, location: str) -> DataFrame:

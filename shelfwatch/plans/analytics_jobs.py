@@ -13,6 +13,7 @@ from shelfwatch.operators import analytics
 from shelfwatch.operators.priorities import trending_priority_updates
 from shelfwatch.plans.context import SNAPSHOT_AS_OF, Tables
 from shelfwatch.session import fresh_dir
+from shelfwatch.sources.tables import publish
 from shelfwatch.sources.topics import encode_messages, write_topic
 from shelfwatch.schemas import PRODUCT_PRIORITIES
 
@@ -104,7 +105,7 @@ def hourly_analysis_job(spark: SparkSession, location: str, as_of=SNAPSHOT_AS_OF
         rows = part if rows is None else rows.unionByName(part)
     if output:
         for kind, df in results.items():
-            df.write.mode("overwrite").parquet(f"{output}/{kind}")
+            publish(df, f"{output}/{kind}")
         updates = trending_priority_updates(results["trending"])
         write_topic(encode_messages(updates, "key", ["product_id", "priority"]), PRODUCT_PRIORITIES,
                     topic_options, f"{output}/{PRODUCT_PRIORITIES}")

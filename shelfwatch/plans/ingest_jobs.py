@@ -10,7 +10,7 @@ from shelfwatch.operators import changes, normalize
 from shelfwatch.plans.context import Tables
 from shelfwatch.session import checkpointed, fresh_dir
 from shelfwatch.sources import payloads
-from shelfwatch.sources.tables import hashed_id, write_version
+from shelfwatch.sources.tables import hashed_id, publish
 
 
 def _docs(t: Tables, dedupe: bool = True) -> DataFrame:
@@ -96,7 +96,7 @@ def upsert_products_job(spark: SparkSession, location: str, output: str | None =
     t = Tables(spark, location)
     merged = changes.upsert_products(t.all("products"), _docs(t, dedupe=False))
     if output:
-        return spark.read.parquet(write_version(merged, f"{output}/products", 1))
+        return spark.read.parquet(publish(merged, f"{output}/products"))
     return merged
 
 
@@ -108,7 +108,7 @@ def upsert_variants_job(spark: SparkSession, location: str, output: str | None =
     t = Tables(spark, location)
     merged = changes.upsert_variants(_stored(t), _docs(t, dedupe=False))
     if output:
-        return spark.read.parquet(write_version(merged, f"{output}/variants", 1))
+        return spark.read.parquet(publish(merged, f"{output}/variants"))
     return merged
 
 
@@ -124,7 +124,7 @@ def upsert_categories_job(spark: SparkSession, location: str, output: str | None
     t = Tables(spark, location)
     merged = changes.upsert_categories(t.live("categories"), _tree_rows(t))
     if output:
-        return spark.read.parquet(write_version(merged, f"{output}/categories", 1))
+        return spark.read.parquet(publish(merged, f"{output}/categories"))
     return merged
 
 
@@ -140,8 +140,8 @@ def category_sync_job(spark: SparkSession, location: str, output: str | None = N
     merged = changes.upsert_categories(t.live("categories"), payloads.parse_categories(pages))
     if not output:
         return merged
-    payloads.rejected_category_trees(pages).write.mode("overwrite").parquet(f"{output}/quarantine/category_trees")
-    return spark.read.parquet(write_version(merged, f"{output}/categories", 1))
+    publish(payloads.rejected_category_trees(pages), f"{output}/quarantine/category_trees")
+    return spark.read.parquet(publish(merged, f"{output}/categories"))
 
 
 def category_sync_run(spark: SparkSession, location: str) -> DataFrame:

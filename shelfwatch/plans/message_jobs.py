@@ -9,6 +9,7 @@ from shelfwatch.plans.context import Tables
 from shelfwatch.schemas import PRODUCT_UPDATES
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import requests, topics
+from shelfwatch.sources.tables import publish
 
 
 def read_topic_job(spark: SparkSession, location: str, topic: str = PRODUCT_UPDATES) -> DataFrame:
@@ -24,7 +25,7 @@ def decode_requests_job(spark: SparkSession, location: str, output: str | None =
     malformed bodies are written to a quarantine folder there."""
     raw = Tables(spark, location).raw("api_requests")
     if output:
-        requests.rejected_requests(raw).write.mode("overwrite").parquet(f"{output}/quarantine/requests")
+        publish(requests.rejected_requests(raw), f"{output}/quarantine/requests")
     return requests.decode_requests(raw)
 
 

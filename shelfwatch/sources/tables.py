@@ -96,6 +96,25 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def publish(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version under ``root`` and return its folder.
+
+    The version number follows every version folder already there, complete
+    or not, and the write fails rather than replace existing files: a job
+    given a folder never deletes what it finds in it."""
+    spark = df.sparkSession
+    fs, hpath = _fs(spark, root)
+    taken = [0]
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("version="):
+                taken.append(int(name.split("=", 1)[1]))
+    path = version_path(root, max(taken) + 1)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest complete version under ``root``, or None."""
     fs, hpath = _fs(spark, root)

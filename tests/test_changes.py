@@ -111,3 +111,14 @@ def test_a_repeated_derived_id_fails_the_job(spark):
     assert assert_unique(ok, "id").count() == 2
     with pytest.raises(Exception, match="duplicate id"):
         assert_unique(spark.createDataFrame([(1, "a"), (1, "b")], "id bigint, v string"), "id").collect()
+
+
+def test_publishing_never_replaces_what_is_there(spark, scratch):
+    from shelfwatch.sources.tables import latest_version, publish
+
+    root = f"{scratch}/table"
+    first = publish(spark.createDataFrame([(1,)], "id bigint"), root)
+    second = publish(spark.createDataFrame([(2,)], "id bigint"), root)
+    assert first.endswith("version=000000000001") and second.endswith("version=000000000002")
+    assert [r.id for r in spark.read.parquet(first).collect()] == [1]
+    assert latest_version(spark, root) == second
