@@ -23,14 +23,13 @@ from shelfwatch.schemas import PRODUCT_UPDATES, TABLE_SCHEMAS
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import payloads, topics
 from shelfwatch.sources.tables import (
-    latest_version,
     path_exists,
     stream_source_path,
     table_path,
     version_path,
     write_version,
 )
-from shelfwatch.streaming.runner import run_available
+from shelfwatch.streaming.runner import numbering_offset, run_available
 
 HISTORY_COLUMNS = ("kind STRING, product_external_id STRING, variant_external_id STRING, seq BIGINT, "
                    "fetched_at TIMESTAMP, previous_value DOUBLE, new_value DOUBLE, change DOUBLE")
@@ -39,27 +38,24 @@ _PAIR_COLUMNS = ["product_external_id", "variant_external_id", "variant_id", "pr
                  "discount_rate", "stock_count", "is_active", "available", "max_months", "bank_options"]
 
 
-def _version_number(path: str | None) -> int:
-    return int(path.rsplit("=", 1)[1]) if path else 0
-
-
 def product_ingest(spark: SparkSession, location: str, work: str | None = None,
                    max_files: int | None = None, topic_options: dict | None = None,
                    checkpoint: str | None = None) -> DataFrame:
     """Run the ingest stream over ``product_pages`` and return the history rows
     appended to ``work`` so far.
 
-    Table versions are numbered on from the last version in ``work``: batch
-    ``n`` of this run reads version ``start + n`` and writes ``start + n + 1``,
-    so a retried batch reads and rewrites exactly what it did the first time,
-    and a later run (even with a fresh ``checkpoint``) continues from the
-    state; fetches already ingested add nothing.
+    Table versions are numbered on from the versions already in ``work``
+    (``numbering_offset``): batch ``n`` reads version ``start + n`` and writes
+    ``start + n + 1``, so a retried batch reads and rewrites exactly what it
+    did the first time, and a later run with a fresh ``checkpoint`` continues
+    from the state; fetches already ingested add nothing.
     """
     work = work or fresh_dir(spark, "product_ingest")
     t = Tables(spark, location)
     first_products = t.all("products")
     first_pairs = changes.stored_pairs(t.live("products"), t.live("variants")).select(*_PAIR_COLUMNS)
-    start = _version_number(latest_version(spark, f"{work}/products"))
+    checkpoint = checkpoint or f"{work}/checkpoint"
+    start = numbering_offset(spark, work, checkpoint, [f"{work}/products", f"{work}/history"])
 
     def state(name: str, version: int, initial: DataFrame) -> DataFrame:
         return spark.read.parquet(version_path(f"{work}/{name}", version)) if version else initial
@@ -105,7 +101,7 @@ def product_ingest(spark: SparkSession, location: str, work: str | None = None,
     stream = (spark.readStream.schema(TABLE_SCHEMAS["product_pages"])
               .option("maxFilesPerTrigger", max_files or 1000)
               .parquet(stream_source_path(spark, table_path(location, "product_pages"))))
-    run_available(stream, process, checkpoint or f"{work}/checkpoint")
+    run_available(stream, process, checkpoint)
     if not path_exists(spark, f"{work}/history"):
         return spark.createDataFrame([], HISTORY_COLUMNS)
     return (spark.read.schema(HISTORY_COLUMNS).option("basePath", f"{work}/history")
