@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.plans.context import Tables
 from shelfwatch.schemas import PRODUCT_UPDATES
