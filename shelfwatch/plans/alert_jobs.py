@@ -132,6 +132,9 @@ def price_drop_events_run(spark: SparkSession, location: str) -> DataFrame:
     return price_drop_events_job(spark, location, fresh_dir(spark, "price_drop_events"))
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def alert_lifetimes(all_alert_rows: DataFrame, deletes: DataFrame) -> DataFrame:
     """When each alert exists: from its request's time (always, for a
     favorite's default alert) until the delete request that removed it.
@@ -140,8 +143,12 @@ def alert_lifetimes(all_alert_rows: DataFrame, deletes: DataFrame) -> DataFrame:
     creation order) and each delete removes the head if there is one.  With
     creations as +1 and deletes as -1 in time order, a delete finds the queue
     empty exactly when the running sum reaches a new low below zero, so the
-    m-th successful delete removes the m-th alert.  Everything is running
-    sums over the pair's events; no pair is gathered into one row.
+    m-th successful delete removes the m-th alert.
+
+    The running sums are split by (pair, day): sums and minima inside a day
+    come from running windows over that day, and what earlier days contribute
+    comes from a small per-pair table of days, so no pair is walked in one
+    task.
     """
     keys = ["user_id", "product_id"]
     created = all_alert_rows.select(
@@ -151,18 +158,33 @@ def alert_lifetimes(all_alert_rows: DataFrame, deletes: DataFrame) -> DataFrame:
     removed = deletes.select(
         *keys, F.unix_micros("received_at").alias("_tm"), F.lit(2).alias("_kind"), F.lit(0).cast("bigint").alias("_k1"),
         F.col("request_id").alias("_k2"), F.lit(-1).alias("_delta"), F.lit(None).cast("string").alias("_sid"))
-    w = (Window.partitionBy(*keys).orderBy(F.col("_tm").asc_nulls_first(), "_kind", "_k1", "_k2")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    events = created.unionByName(removed).select(
-        "*", F.sum("_delta").over(w).alias("_sum"),
-        F.sum(F.when(F.col("_delta") < 0, 1).otherwise(0)).over(w).alias("_deletes"),
-        F.sum(F.when(F.col("_delta") > 0, 1).otherwise(0)).over(w).alias("_created"))
-    events = events.select("*", (-F.least(F.lit(0), F.min("_sum").over(w))).alias("_failed"))
-    events = events.select("*", F.lag("_failed", 1, 0).over(
-        Window.partitionBy(*keys).orderBy(F.col("_tm").asc_nulls_first(), "_kind", "_k1", "_k2")).alias("_failed_before"))
+    day = F.coalesce(F.floor(F.col("_tm") / F.lit(DAY_MICROS)), F.lit(-(1 << 40)).cast("bigint"))
+    events = created.unionByName(removed).withColumn("_day", day)
+    order = [F.col("_tm").asc_nulls_first(), "_kind", "_k1", "_k2"]
+    in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
+    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_delete = F.when(F.col("_delta") < 0, 1).otherwise(0)
+    events = events.select(
+        "*", F.sum("_delta").over(running).alias("_s"), F.sum(is_delete).over(running).alias("_dels"),
+        F.sum(1 - is_delete).over(running).alias("_made"), F.row_number().over(in_day).alias("_n"))
+    events = events.withColumn("_m", F.min("_s").over(running))
+    # What earlier days contribute: their total, their lowest running sum, their counts.
+    days = events.groupBy(*keys, "_day").agg(F.sum("_delta").alias("_tot"), F.min("_s").alias("_low"),
+                                             F.sum(is_delete).alias("_tdels"), F.sum(1 - is_delete).alias("_tmade"))
+    prior = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*keys, "_day", "_low", F.coalesce(F.sum("_tot").over(prior), F.lit(0)).alias("_bsum"),
+                       F.coalesce(F.sum("_tdels").over(prior), F.lit(0)).alias("_bdels"),
+                       F.coalesce(F.sum("_tmade").over(prior), F.lit(0)).alias("_bmade"))
+    days = days.select("*", F.min(F.col("_bsum") + F.col("_low")).over(prior).alias("_bmin"))
+    events = events.join(days.drop("_low"), [*keys, "_day"])
+    low_before = F.least(F.lit(0), F.coalesce(F.col("_bmin"), F.lit(0)))
+    events = events.select("*", (-F.least(low_before, F.col("_bsum") + F.col("_m"))).alias("_failed"))
+    events = events.select("*", F.when(F.col("_n") == 1, -low_before)
+                           .otherwise(F.lag("_failed").over(in_day)).alias("_failed_before"))
     ok_deletes = events.where((F.col("_delta") < 0) & (F.col("_failed") == F.col("_failed_before"))).select(
-        *keys, (F.col("_deletes") - F.col("_failed")).alias("_nth"), F.col("_tm").alias("_until"))
-    alerts_nth = events.where(F.col("_delta") > 0).select(*keys, F.col("_created").alias("_nth"), "_sid")
+        *keys, (F.col("_bdels") + F.col("_dels") - F.col("_failed")).alias("_nth"), F.col("_tm").alias("_until"))
+    alerts_nth = events.where(F.col("_delta") > 0).select(*keys, (F.col("_bmade") + F.col("_made")).alias("_nth"),
+                                                          "_sid")
     ends = alerts_nth.join(ok_deletes, [*keys, "_nth"]).select(*keys, F.col("_sid").alias("source_id"), "_until")
     out = all_alert_rows.join(ends, [*keys, "source_id"], "left")
     return out.select("*", F.when(F.col("alert_kind") == 1, F.col("alert_k1")).alias("_from"))
@@ -215,9 +237,6 @@ def ingested_price_history(t: Tables) -> DataFrame:
     return old_rows.unionByName(new_rows)
 
 
-DAY_MICROS = 86_400_000_000
-
-
 def newest_as_of_updates(history: DataFrame, updates: DataFrame, n: int = alerts.RECENT_CHANGES) -> DataFrame:
     """Each update's product's ``n`` newest changes as of the update time
     (changes at the same time count; ties: higher id first).

@@ -201,3 +201,42 @@ def test_newest_changes_as_of_each_update_match_brute_force(spark):
         want |= {(off, r[0], i + 1) for i, r in enumerate(rows[:10])}
     got = {(r.offset, r.history_id, r.rank) for r in alert_jobs.newest_as_of_updates(hdf, udf).collect()}
     assert got == want
+
+
+def test_delete_queue_across_days_matches_a_simulation(spark):
+    import random
+
+    rng = random.Random(5)
+    base = int(T0.timestamp() * 1_000_000)
+    hour = 3_600_000_000
+    alert_rows, delete_rows, events = [], [], []
+    for pair in range(5):
+        user = pair + 1
+        for f in range(rng.randint(0, 3)):
+            sid = f"f{pair}-{f}"
+            alert_rows.append(("favorite", sid, user, 1, 0, 10.0, 0, pair * 100 + f, ""))
+            events.append((user, -1, 0, pair * 100 + f, "", "create", sid))
+        for i in range(rng.randint(0, 8)):
+            when = base + rng.randint(0, 96) * hour + i
+            sid = f"r{pair}-{i}"
+            alert_rows.append(("request", sid, user, 1, 0, 10.0, 1, when, sid))
+            events.append((user, when, 1, when, sid, "create", sid))
+        for i in range(rng.randint(0, 8)):
+            when = base + rng.randint(0, 96) * hour + 7
+            rid = f"d{pair}-{i}"
+            delete_rows.append((rid, T0 + dt.timedelta(microseconds=when - base), user, 1))
+            events.append((user, when, 2, 0, rid, "delete", rid))
+    want = {}
+    queues = {}
+    for user, tm, kind, k1, k2, op, sid in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3], e[4])):
+        q = queues.setdefault(user, [])
+        if op == "create":
+            q.append(sid)
+        elif q:
+            want[q.pop(0)] = tm - base
+    al = _alerts(spark, alert_rows)
+    dels = spark.createDataFrame(delete_rows, "request_id string, received_at timestamp, user_id bigint, "
+                                              "product_id bigint")
+    got = {r.source_id: r._until - base for r in alert_jobs.alert_lifetimes(al, dels).collect()
+           if r._until is not None}
+    assert got == want
