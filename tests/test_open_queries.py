@@ -77,3 +77,26 @@ def test_alerts_only_see_updates_while_they_exist(spark):
     # "early" exists from hour 1 to hour 30: fires at hour 2 and again at hour 29 (27 h later), not at 31.
     # "late" exists from hour 50: fires at hour 51, not at hour 49.
     assert got == [("early", 2), ("early", 3), ("late", 6)]
+
+
+def test_distinct_user_estimate_is_within_five_percent(spark, data_root):
+    from shelfwatch.plans import analytics_jobs
+
+    for folder in ("sf0.01", "sf0.1", "odd"):
+        location = f"{data_root}/{folder}"
+        exact = analytics_jobs.favorite_stats_job(spark, location).first()
+        est = analytics_jobs.favorite_stats_approx_job(spark, location).first()
+        assert est.total_favorites == exact.total_favorites
+        assert abs(est.users_with_favorites_est - exact.users_with_favorites) <= 0.05 * exact.users_with_favorites
+
+
+def test_analysis_publishes_a_priority_message_per_trending_product(spark, sf001, scratch):
+    from shelfwatch.plans import analytics_jobs
+
+    rows = analytics_jobs.hourly_analysis_job(spark, sf001, output=f"{scratch}/run")
+    trending = {r.external_id for r in rows.where(F.col("kind") == "trending").collect()}
+    published = spark.read.parquet(f"{scratch}/run/product-priorities")
+    decoded = topics.priority_updates(published.select(
+        "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "key", "value",
+        F.lit(None).cast("timestamp").alias("timestamp")))
+    assert {(r.external_id, r.priority) for r in decoded.collect()} == {(e, 8) for e in trending}
