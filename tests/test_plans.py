@@ -58,3 +58,49 @@ def test_partition_sizing():
 
     assert partitions_for(0, 8) == 16
     assert partitions_for(100 * 1024 ** 4, 8000) == 409600
+
+
+BOUNDED = ("TakeOrderedAndProject", "GlobalLimit", "LocalLimit", "CollectLimit", "HashAggregate",
+           "SortAggregate", "ObjectHashAggregate", "LocalTableScan")
+PASS_THROUGH = ("Project", "Sort", "Exchange", "Filter", "WholeStageCodegen", "InputAdapter", "AQEShuffleRead",
+                "ShuffleQueryStage", "Window")
+
+
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _bounded_below(node) -> bool:
+    name = node.nodeName()
+    if name.startswith(BOUNDED):
+        return True
+    if name.startswith(PASS_THROUGH):
+        return all(_bounded_below(c) for c in _children(node))
+    return False
+
+
+def _unbounded_global_windows(node) -> list[str]:
+    found = []
+    if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+        if not all(_bounded_below(c) for c in _children(node)):
+            found.append(node.toString()[:200])
+    for child in _children(node):
+        found += _unbounded_global_windows(child)
+    return found
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS))
+def test_windows_without_keys_only_run_over_bounded_input(spark, data_root, name):
+    df = BATCH_JOBS[name](spark, f"{data_root}/sf0.01")
+    assert _unbounded_global_windows(df._jdf.queryExecution().sparkPlan()) == []
+
+
+def test_the_window_check_flags_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    bad = spark.range(100).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert _unbounded_global_windows(bad._jdf.queryExecution().sparkPlan())
+    good = spark.range(100).orderBy("id").limit(5).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert not _unbounded_global_windows(good._jdf.queryExecution().sparkPlan())
