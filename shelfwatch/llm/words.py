@@ -18,6 +18,9 @@ STRETCH_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# White space and ASCII punctuation.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[*range(0x09, 0x0E), *range(0x20, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_KEYS = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
@@ -53,9 +56,11 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of the first word of each text."""
-    inside = ~_SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of the first word of each
+    text.  ``gaps`` says which bytes part words."""
+    inside = ~gaps[data]
     filled = offsets[1:] > offsets[:-1]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
