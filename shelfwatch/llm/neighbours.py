@@ -20,11 +20,11 @@ from shelfwatch.llm.staging import staged
 # Pivots are a sample of the square root of the number of vectors, within these bounds.
 FEWEST_PIVOTS, MOST_PIVOTS = 32, 1024
 # Nearest pivots in a vector's order, and inverted files that hold it.
-ORDER, POSTINGS = 16, 3
+ORDER, POSTINGS = 64, 3
 # A query reads files with this share of all postings (and this many at least),
 # and reranks this share of what it reads (at least RERANK_LEAST per block).
 READ_SHARE, READ_LEAST = 0.25, 5000
-RERANK_SHARE, RERANK_LEAST = 0.25, 100
+RERANK_SHARE, RERANK_LEAST = 0.15, 100
 BLOCK = 1000
 
 

@@ -79,6 +79,30 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column:
             .select(F.col("doc_id").alias(id_column), F.coalesce("secrets", empty).alias("secrets")))
 
 
+def redact_live(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every live-looking secret of ``found`` replaced by ``mark``; all else stays as it is."""
+    spans = F.transform(F.filter("secrets", lambda s: s["live"]), lambda s: F.array(s["start"], s["end"]))
+    live = staged(found.select(F.col(id_column).alias("_id"), spans.alias("_spans")).where(F.size("_spans") > 0)
+                  .dropDuplicates(["_id"]), "live")
+    own = docs[id_column] == live["_id"]
+    hidden = docs.join(live, own).withColumn(text_column, _hidden(mark)(text_column, "_spans")).select(*docs.columns)
+    return docs.join(live, own, "left_anti").unionByName(hidden)
+
+
+def _hidden(mark: str):
+    @F.udf("string")
+    def hide(text: str, spans: list[list[int]]) -> str:
+        out, at = [], 0
+        for start, end in sorted(spans):
+            if start >= at:
+                out += [text[at:start], mark]
+            at = max(at, end)
+        return "".join([*out, text[at:]])
+
+    return hide
+
+
 def span_list(secrets: Column) -> Column:
     """``kind:start:end`` of every secret, joined by commas."""
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
