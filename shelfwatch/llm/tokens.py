@@ -16,7 +16,7 @@ import pyarrow as pa
 from shelfwatch.llm.words import flat, ranges
 
 # Distinct stretches that a process remembers; past it, it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 # Texts are encoded in parts of about this many bytes.
 ENCODE_BYTES = 4 << 20
