@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.tokens import tokenizer_file
+from shelfwatch.llm.tokens import byte_names, tokenizer_file
 from shelfwatch.llm.words import find_words, flat, lowered, stretches
 
 # Distinct words whose counts a process remembers.
@@ -83,10 +83,7 @@ def read_vocabulary(path: str) -> set[bytes]:
     """The byte strings of a byte-level tokenizer file, without marks of word ends."""
     with open(path, encoding="utf-8") as file:
         names = json.load(file)["model"]["vocab"]
-    # Byte-level files write printable bytes as themselves and the rest, in order, from U+0100.
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in set(plain)]
-    byte = {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(rest)}
+    byte = {name: value for value, name in byte_names().items()}
     return {bytes(byte[c] for c in name.removesuffix("</w>")) for name in names}
 
 

@@ -3,12 +3,16 @@
 Byte-pair tokenizers work on the pieces that their split pattern finds, and no
 piece spans a white-space gap from the left or the step from a letter to a
 full stop or comma.  Texts are cut there, equal stretches are grouped by Arrow,
-and only stretches not seen before go through the tokenizer.
+and only stretches not seen before go through the tokenizer.  A stretch of plain
+letters is one piece by itself, so it goes straight to the tokenizer's model.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,43 @@ _KINDS[0x80:0xC0] |= _LATIN  # and their second bytes
 _KINDS[[0x97, 0xB7]] &= ~np.uint8(_LATIN)
 
 
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def byte_names() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, the rest in order from U+0100."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in set(plain)]
+    return {b: chr(b) for b in plain} | {b: chr(0x100 + k) for k, b in enumerate(rest)}
+
+
+def _letter_reader(tokenizer) -> Callable[[str], list[int] | None]:
+    """Ids of a space and letters, or of letters alone, if the tokenizer is known to keep them in one piece; else None."""
+    spec = json.loads(tokenizer.to_str())
+    normalizer, splitter = spec["normalizer"], spec["pre_tokenizer"] or {}
+    parts = splitter.get("pretokenizers", [splitter])
+    names, tokenize = byte_names(), tokenizer.model.tokenize
+    if normalizer is None and len(parts) == 1 and parts[0].get("type") == "ByteLevel" and parts[0]["use_regex"] and not parts[0]["add_prefix_space"]:
+        space, fold = names[0x20], str
+    elif (normalizer and [n["type"] for n in normalizer.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+          and [p["type"] for p in parts] == ["Split", "ByteLevel"] and parts[0]["invert"] and parts[0]["behavior"] == "Removed"
+          and r"|[\p{L}]+|" in parts[0]["pattern"].get("Regex", "")):
+        space, fold = "", str.lower
+    else:
+        return lambda stretch: None
+
+    def read(stretch: str) -> list[int] | None:
+        word = stretch[1:] if stretch[0] == " " else stretch
+        if not _LETTERS.fullmatch(word):
+            return None
+        written = fold(word)
+        if not written.isascii():
+            written = written.encode().decode("latin-1").translate(names)
+        return [t.id for t in tokenize(written if word is stretch else space + written)]
+
+    return read
+
+
 class StretchEncoder:
     """Ids of ``tokenizers`` files for Arrow text columns, without special tokens added."""
 
@@ -42,6 +83,7 @@ class StretchEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.read_letters = _letter_reader(self.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -56,7 +98,11 @@ class StretchEncoder:
         new = [s for s in stretches if s not in self.known]
         if new:
             count = len(self.known)
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)]
+            texts = [s.decode() for s in new]
+            encoded = list(map(self.read_letters, texts))
+            others = [k for k, ids in enumerate(encoded) if ids is None]
+            for k, found in zip(others, self.tokenizer.encode_batch_fast([texts[k] for k in others], add_special_tokens=False)):
+                encoded[k] = found.ids
             ends = self.bounds[count] + np.cumsum([len(e) for e in encoded])
             while len(self.bounds) < count + len(new) + 1:
                 self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
