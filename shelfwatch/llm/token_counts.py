@@ -103,7 +103,7 @@ def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
             None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         if len(known) > REMEMBERED:
             known.clear()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         for word in distinct:
             if word not in known:
                 known[word] = sum(map(counter.count, _PARTS.findall(word.strip())))

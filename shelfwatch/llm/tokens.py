@@ -95,8 +95,10 @@ class StretchEncoder:
         """The number of each stretch among the remembered ones; new ones are encoded."""
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = [s for s in stretches if s not in self.known]
-        if new:
+        numbers = list(map(self.known.get, stretches))
+        if None in numbers:
+            missing = [k for k, number in enumerate(numbers) if number is None]
+            new = [stretches[k] for k in missing]
             count = len(self.known)
             texts = [s.decode() for s in new]
             encoded = list(map(self.read_letters, texts))
@@ -110,8 +112,9 @@ class StretchEncoder:
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[self.bounds[count]:ends[-1]] = [i for e in encoded for i in e]
             self.bounds[count + 1:count + len(new) + 1] = ends
-            self.known.update(zip(new, range(count, count + len(new))))
-        return np.fromiter(map(self.known.__getitem__, stretches), np.int64, len(stretches))
+            for number, k in enumerate(missing, count):
+                self.known[stretches[k]] = numbers[k] = number
+        return np.array(numbers, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column in order, and the offset of each text's ids."""
@@ -130,7 +133,7 @@ class StretchEncoder:
         column = pa.BinaryArray.from_buffers(
             pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
         grouped = column.dictionary_encode()
-        numbers = self._number(grouped.dictionary.to_pylist())[grouped.indices.to_numpy()]
+        numbers = self._number(grouped.dictionary.to_numpy(zero_copy_only=False).tolist())[grouped.indices.to_numpy()]
         starts = self.bounds[numbers]
         lengths = self.bounds[numbers + 1] - starts
         sums = np.append(0, np.cumsum(lengths))
