@@ -136,16 +136,24 @@ def _link_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
                                        pa.array([b for _, b in found], pa.int64())], ["a", "b"])
 
 
-def _across_groups(lists: DataFrame, sizes: DataFrame, signed: DataFrame, docs: DataFrame,
-                   size: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between groups.  A long list is cut into blocks, and
-    every two blocks meet in a cell of their own."""
+def _across_groups(lists: DataFrame, docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between groups that meet in posting lists.
+
+    A list's largest group and its other documents are cut into blocks.  Every
+    block of the others meets all blocks, each pair in a cell of its own; the
+    largest group's blocks never meet each other."""
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = F.ceil(F.col("n") / LIST_BLOCK).cast("int")
-    placed = (lists.join(sizes, "posting").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .select("posting", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                      "part", "id", "component"))
+    sizes = staged(lists.groupBy("posting", "component").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("posting").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
+                   .where("n > 2 and n > most.n")
+                   .select("posting", F.col("most.component").alias("main"),
+                           F.ceil((F.col("n") - F.col("most.n")) / LIST_BLOCK).cast("int").alias("other_blocks"),
+                           F.ceil(F.col("most.n") / LIST_BLOCK).cast("int").alias("main_blocks")), "unmerged")
+    in_main, number = F.col("component") == F.col("main"), F.xxhash64("id")
+    part = F.when(in_main, F.col("other_blocks") + F.pmod(number, F.col("main_blocks"))).otherwise(F.pmod(number, F.col("other_blocks")))
+    met = F.when(in_main, F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("main_blocks"))
+    placed = (lists.join(sizes, "posting").withColumn("part", part.cast("int")).withColumn("met", F.explode(F.sequence(F.lit(0), met - 1)))
+              .select("posting", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"), "part", "id", "component"))
     cells = (placed.join(signed.select("id", "coordinates"), "id").join(docs, "id")
              .select("posting", "low", "high", "part", "id", "component", "coordinates", "text")
              .repartition(width, "posting", "low", "high").sortWithinPartitions("posting", "low", "high"))
@@ -228,10 +236,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     # Skip every list whose documents are all in one group; merge the rest across groups.
     placed = staged(listed.join(groups.withColumnRenamed("node", "id"), "id", "left")
                     .select("posting", "id", F.coalesce("component", "id").alias("component")), "placed")
-    unmerged = staged(placed.groupBy("posting").agg(F.min("component").alias("first"), F.max("component").alias("last"),
-                                                    F.count(F.lit(1)).alias("n"))
-                      .where("first < last and n > 2").select("posting", "n"), "unmerged")
-    more = _across_groups(placed, unmerged, usable, named, shingle_words, percent)
+    more = _across_groups(placed, named, usable, shingle_words, percent)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
