@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.staging import staged
-from shelfwatch.llm.words import find_words, flat, hash_windows, hash_words, ranges, stretches, window_starts
+from shelfwatch.llm.words import find_words, flat, hash_windows, hash_words, mixed, ranges, stretches, window_starts
 
 # Texts are read in parts of about this many bytes; larger parts pack better.
 PART_BYTES = 4 << 20
+# Answers that are packed together before they go back to their documents.
+ANSWERS = 2 << 20
 
 _PACKED = "bucket int, probe boolean, keys binary, low binary, high binary, places binary"
 _PACKED_NAMES = ["bucket", "probe", "keys", "low", "high", "places"]
@@ -93,13 +95,13 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> It
         yield _probes(keys, docs, None, buckets, "<u4")
 
 
-def _answers(batches: Iterator[pa.RecordBatch], kind: str,
+def _answers(batches: Iterator[pa.RecordBatch], kind: str, homes: int,
              hit: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Look up the probes of each bucket in its index, which comes first."""
-    bucket, waiting = None, []
-    index = (np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    bucket, waiting, index = None, [], None
+    docs_found: list[np.ndarray] = []
+    values_found: list[np.ndarray] = []
     for batch in batches:
-        docs_out, values_out = [], []
         for k in range(batch.num_rows):
             name, probe = batch.column("bucket")[k].as_py(), batch.column("probe")[k].as_py()
             keys = np.frombuffer(batch.column("keys")[k].as_buffer(), kind)
@@ -109,22 +111,44 @@ def _answers(batches: Iterator[pa.RecordBatch], kind: str,
             if not probe:
                 waiting.append((keys.copy(), low.copy(), high.copy()))
                 continue
-            if waiting or index is None:
+            if index is None:
                 index, waiting = _merged(waiting, kind), []
             if not len(index[0]):
                 continue
             docs = np.repeat(low, high)
             place = np.minimum(np.searchsorted(index[0], keys), len(index[0]) - 1)
             found = np.flatnonzero((index[0][place] == keys) & hit(index[1][place], index[2][place], docs))
-            if len(found):
-                places = np.frombuffer(batch.column("places")[k].as_buffer(), "<u4")
-                values = places[found].astype(np.uint64) if len(places) else \
-                    (np.uint64(name) << np.uint64(32)) | keys[found].astype(np.uint64)
-                edges = np.flatnonzero(np.append(True, np.diff(docs[found]) != 0))
-                docs_out.append(pa.array(docs[found][edges]))
-                values_out.append(_cells(values, np.append(edges, len(found))))
-        if docs_out:
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays(docs_out), pa.concat_arrays(values_out)], ["doc_id", "found"])
+            places = np.frombuffer(batch.column("places")[k].as_buffer(), "<u4")
+            docs_found.append(docs[found])
+            values_found.append(places[found].astype(np.uint64) if len(places) else
+                                (np.uint64(name) << np.uint64(32)) | keys[found].astype(np.uint64))
+        if sum(map(len, docs_found)) >= ANSWERS:
+            yield _addressed(docs_found, values_found, homes)
+            docs_found, values_found = [], []
+    if docs_found:
+        yield _addressed(docs_found, values_found, homes)
+
+
+def _addressed(docs: list[np.ndarray], values: list[np.ndarray], homes: int) -> pa.RecordBatch:
+    """Answers packed by the home of their document."""
+    docs, values = np.concatenate(docs), np.concatenate(values)
+    home = (mixed(docs.view(np.uint64)) % np.uint64(homes)).astype(np.int32)
+    order = np.argsort(home, kind="stable")
+    names, at = np.unique(home[order], return_index=True)
+    edges = np.append(at, len(order))
+    return pa.RecordBatch.from_arrays([pa.array(names), _cells(docs[order], edges), _cells(values[order], edges)], ["home", "docs", "found"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All answers of a partition, one row per document."""
+    docs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for batch in batches:
+        docs += [np.frombuffer(x.as_buffer(), np.int64).copy() for x in batch.column("docs")]
+        found += [np.frombuffer(x.as_buffer(), np.uint64).copy() for x in batch.column("found")]
+    docs, found = np.concatenate(docs), np.concatenate(found)
+    order = np.argsort(docs, kind="stable")
+    names, at = np.unique(docs[order], return_index=True)
+    yield pa.RecordBatch.from_arrays([pa.array(names), _cells(found[order], np.append(at, len(order)))], ["doc_id", "found"])
 
 
 def _merged(parts: list[tuple], kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,7 +168,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> It
         data, offsets = flat(batch.column("text"))
         starts, ends, first = find_words(data, offsets)
         hashes = hash_words(data, starts, ends)
-        found = np.unique(np.frombuffer(b"".join(x for row in batch.column("found").to_pylist() for x in row), np.uint64))
+        found = np.unique(np.frombuffer(b"".join(batch.column("found").to_pylist()), np.uint64))
         hits = np.isin(_short_key(hash_windows(hashes, size), buckets), found)
         sums = np.append(0, np.cumsum(hits))
         at, counts = window_starts(first, window)
@@ -164,7 +188,7 @@ def _clean(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             words = (text or "").encode().split()
             totals.append(len(words))
             if found:
-                at = np.unique(np.frombuffer(b"".join(found), np.uint64)).astype(np.int64)
+                at = np.unique(np.frombuffer(found, np.uint64)).astype(np.int64)
                 covered = np.zeros(len(words), bool)
                 covered[ranges(at, np.full(len(at), window))] = True
                 words = list(compress(words, (~covered).tolist()))
@@ -178,8 +202,8 @@ def _clean(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
 def _exchanged(packed: DataFrame, kind: str, hit: Callable, buckets: int) -> DataFrame:
     """What each document's probes found, as one row per document."""
     laid = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket", "probe")
-    answers = staged(laid.mapInArrow(lambda it: _answers(it, kind, hit), "doc_id long, found binary"), "repeats")
-    return answers.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    answers = laid.mapInArrow(lambda it: _answers(it, kind, buckets, hit), "home int, docs binary, found binary")
+    return staged(answers.repartition(buckets, "home").mapInArrow(_by_document, "doc_id long, found binary"), "repeats")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
