@@ -71,16 +71,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     links = staged(quotes.join(said, ["mailbox", "passage"]).where("first_sent < sent")
                    .groupBy("message_id").agg(F.min_by("original", "level").alias("parent_id")), "replies")
 
-    # Pointer doubling: every round looks twice as far up.
-    climbed = links.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
-    while True:
-        above = climbed.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        step = staged(climbed.join(above, "top", "left").select(
+    # Pointer doubling: every round looks twice as far up, for the messages that aren't at the top yet.
+    climbing = links.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
+    arrived = climbing.limit(0)
+    while not climbing.isEmpty():
+        known = climbing.unionByName(arrived)
+        above = known.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
+        step = staged(climbing.join(above, "top", "left").select(
             "message_id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("higher").isNotNull().alias("moved")), "threads")
-        climbed = step.select("message_id", "top", "depth")
-        if step.where("moved").isEmpty():
-            break
-    return parsed.join(links, "message_id", "left").join(climbed, "message_id", "left").select(
+        climbing = step.where("moved").drop("moved")
+        arrived = arrived.unionByName(step.where("not moved").drop("moved"))
+    return parsed.join(links, "message_id", "left").join(arrived, "message_id", "left").select(
         F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent",
         "message_id", "parent_id", "text")
