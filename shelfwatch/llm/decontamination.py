@@ -32,6 +32,9 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts (lower case, no punctuation) and each text's first word."""
     data, offsets = flat(texts)
     data = lowered(data)
+    # Capitals from U+00C0 to U+00DE: their second byte is 32 below the small letter's.
+    capital = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    data[1:][capital] += 0x20
     starts, ends, first = find_words(data, offsets, PUNCTUATION)
     return hash_words(data, starts, ends), first
 

@@ -143,7 +143,7 @@ def unpack_bits(stream: bytes, checkpoints: np.ndarray, n: int, table: np.ndarra
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ids: np.ndarray, lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
-    dense, codes = np.zeros(int(ids.max()) + 1, np.int64), np.zeros(int(ids.max()) + 1, np.int64)
+    dense, codes = np.zeros((2, int(ids.max(initial=0)) + 1), np.int64)
     dense[ids], codes[ids] = lengths, canonical_codes(lengths)
     for batch in batches:
         for k in range(batch.num_rows):
