@@ -106,5 +106,5 @@ def rfc3339_micros(ts: Column | str) -> Column:
 
 
 def strict_int_text(text: Column) -> Column:
-    """A non-negative decimal integer given as text, else null."""
-    return F.when(text.rlike(r"^[0-9]{1,18}$"), text.cast("bigint"))
+    """A non-negative decimal integer of 64 bits given as text, else null."""
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))

@@ -35,7 +35,7 @@ def positions_within(df: DataFrame, keys: list[str], bucket: Column, order: list
     if not keys and max_buckets is not None:
         offsets = F.broadcast(offsets)
     out = join_null_safe(ranked, offsets, [*keys, _BUCKET])
-    return out.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int")).drop(_BUCKET, _LOCAL, _OFFSET)
+    return out.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")).drop(_BUCKET, _LOCAL, _OFFSET)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -82,7 +82,7 @@ def _history(rows: DataFrame, value_cols: list[str]) -> DataFrame:
     bucket = F.coalesce(-F.floor(F.unix_micros("created_at") / F.lit(HOUR_MICROS)), F.lit(1 << 62))
     ranked = positions_within(rows, ["product_id"], bucket,
                               [F.col("created_at").desc(), F.col("id").desc()])
-    return ranked.select("product_id", "id", "created_at", "variant_id", *value_cols, "position")
+    return ranked.select("product_id", "id", "created_at", "variant_id", *value_cols, F.col("position").cast("int").alias("position"))
 
 
 def price_history(price_histories: DataFrame) -> DataFrame:

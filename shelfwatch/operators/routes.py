@@ -28,12 +28,12 @@ def query_param(query: Column | str, name: str) -> Column:
 
 def atoi(text: Column) -> Column:
     """A decimal integer with an optional sign, else 0 (a failed parse counts as 0)."""
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.coalesce(F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def uint32(text: Column) -> Column:
     """An unsigned 32-bit decimal integer, else null."""
-    value = F.when(text.rlike(r"^[0-9]{1,10}$"), text.cast("bigint"))
+    value = F.when(text.rlike(r"\A[0-9]{1,10}\z"), text.cast("bigint"))
     return F.when(value <= UINT32_MAX, value)
 
 
@@ -103,7 +103,7 @@ def product_list_params(requests: DataFrame) -> DataFrame:
     limit = F.when((limit <= 0) | (limit > 100), F.lit(20).cast("bigint")).otherwise(limit)
 
     def integer(text):
-        return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("bigint"))
+        return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
     bad = ((cat_text != "") & integer(cat_text).isNull()) | ((brand_text != "") & integer(brand_text).isNull())
     staged = requests.select(

@@ -37,6 +37,29 @@ def ensure_favorites_job(spark: SparkSession, location: str) -> DataFrame:
     return alerts.ensure_favorites(accepted_alert_requests(t), t.live("user_favorites"))
 
 
+def create_alerts_run(spark: SparkSession, location: str) -> DataFrame:
+    """Decide every alert request and append the accepted ones to the alert table."""
+    t = Tables(spark, location)
+    publish(all_alerts(t), fresh_dir(spark, "price_alerts"))
+    return alert_requests(t)
+
+
+def ensure_favorites_run(spark: SparkSession, location: str) -> DataFrame:
+    """Add the favorites that accepted alerts lack to the favorites table, and return them."""
+    t = Tables(spark, location)
+    publish(with_missing_favorites(t), fresh_dir(spark, "user_favorites"))
+    return ensure_favorites_job(spark, location)
+
+
+def with_missing_favorites(t: Tables) -> DataFrame:
+    """The favorites table with those of accepted alerts; new ids derive from the pair."""
+    missing = alerts.ensure_favorites(accepted_alert_requests(t), t.live("user_favorites")).select(
+        hashed_id("favorite", "user_id", "product_id").alias("id"), "created_at",
+        F.col("created_at").alias("updated_at"), F.lit(None).cast("timestamp").alias("deleted_at"),
+        "user_id", "product_id")
+    return t.all("user_favorites").unionByName(missing)
+
+
 def all_alerts(t: Tables) -> DataFrame:
     return alerts.alert_list(t.live("user_favorites"), accepted_alert_requests(t))
 
@@ -63,12 +86,7 @@ def alert_table_build_job(spark: SparkSession, location: str, output: str | None
     table = table.select("seq", *alerts.ALERT_COLUMNS)
     if not output:
         return table
-    favorites = t.all("user_favorites")
-    missing = alerts.ensure_favorites(accepted_alert_requests(t), t.live("user_favorites")).select(
-        hashed_id("favorite", "user_id", "product_id").alias("id"), "created_at",
-        F.col("created_at").alias("updated_at"), F.lit(None).cast("timestamp").alias("deleted_at"),
-        "user_id", "product_id")
-    publish(favorites.unionByName(missing), f"{output}/user_favorites")
+    publish(with_missing_favorites(t), f"{output}/user_favorites")
     return spark.read.parquet(publish(table, f"{output}/price_alerts"))
 
 

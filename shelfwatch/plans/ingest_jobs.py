@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import changes, normalize
 from shelfwatch.plans.context import Tables
 from shelfwatch.session import checkpointed, fresh_dir
-from shelfwatch.sources import payloads
+from shelfwatch.schemas import PRODUCT_UPDATES
+from shelfwatch.sources import payloads, topics
 from shelfwatch.sources.tables import hashed_id, publish
 
 
@@ -32,6 +33,24 @@ def parse_listings_job(spark: SparkSession, location: str) -> DataFrame:
     return payloads.parse_listings(Tables(spark, location).raw("catalog_pages"))
 
 
+def parse_products_run(spark: SparkSession, location: str) -> DataFrame:
+    """Decoded product documents; rejected ones go to a quarantine table."""
+    publish(payloads.rejected_product_pages(Tables(spark, location).raw("product_pages")), fresh_dir(spark, "quarantine/product_pages"))
+    return parse_products_job(spark, location)
+
+
+def parse_categories_run(spark: SparkSession, location: str) -> DataFrame:
+    """Decoded category trees; rejected responses go to a quarantine table."""
+    publish(payloads.rejected_category_trees(Tables(spark, location).raw("catalog_pages")), fresh_dir(spark, "quarantine/category_trees"))
+    return parse_categories_job(spark, location)
+
+
+def parse_listings_run(spark: SparkSession, location: str) -> DataFrame:
+    """Decoded category listings; rejected responses go to a quarantine table."""
+    publish(payloads.rejected_listings(Tables(spark, location).raw("catalog_pages")), fresh_dir(spark, "quarantine/listings"))
+    return parse_listings_job(spark, location)
+
+
 def extract_products_job(spark: SparkSession, location: str) -> DataFrame:
     return normalize.extract_products(_docs(Tables(spark, location)))
 
@@ -152,6 +171,13 @@ def product_update_events_job(spark: SparkSession, location: str) -> DataFrame:
     return changes.product_update_events(_docs(Tables(spark, location)))
 
 
+def product_update_events_run(spark: SparkSession, location: str) -> DataFrame:
+    """Publish one message per saved product document and return the events."""
+    events = product_update_events_job(spark, location)
+    topics.write_topic(changes.product_update_value(events), PRODUCT_UPDATES, path=fresh_dir(spark, "product_updates"))
+    return events
+
+
 def related_rows(docs: DataFrame, stored_categories: DataFrame, products: DataFrame) -> DataFrame:
     """The rows saved with each product besides the product and its variants,
     in one long table ``(table, external_id, id, is_new, product_id)``.

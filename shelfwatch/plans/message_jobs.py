@@ -19,6 +19,12 @@ def decode_messages_job(spark: SparkSession, location: str) -> DataFrame:
     return topics.decode_messages(Tables(spark, location).raw("topic_records"))
 
 
+def decode_messages_run(spark: SparkSession, location: str) -> DataFrame:
+    """Decoded records of all topics; those that fail go to a quarantine table."""
+    publish(topics.rejected_messages(Tables(spark, location).raw("topic_records")), fresh_dir(spark, "quarantine/topic_records"))
+    return decode_messages_job(spark, location)
+
+
 def decode_requests_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Typed routes of the request log; with ``output`` the requests with
     malformed bodies are written to a quarantine folder there."""

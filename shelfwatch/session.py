@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,6 +97,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, never-used folder under the work folder for one run of one job."""
     path = f"{work_dir(spark)}/shelfwatch/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

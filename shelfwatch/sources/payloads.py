@@ -19,7 +19,11 @@ TREE_REQUEST = "categories"
 
 
 def strict_json(body: Column, ddl: str) -> Column:
-    return F.from_json(body, ddl, STRICT_JSON)
+    """``body`` as one JSON document of the given schema; null if other text follows it.
+
+    Closed in an array with an end mark, exactly two elements must come out."""
+    closed = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"})
+    return F.when(F.size(closed) == 2, F.from_json(body, ddl, STRICT_JSON))
 
 
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:

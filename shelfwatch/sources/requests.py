@@ -11,31 +11,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.expressions import strict_int_text
-from shelfwatch.sources.payloads import with_parsed
+from shelfwatch.sources.payloads import strict_json, with_parsed
 from shelfwatch.schemas import (
     ALERT_DELETE_DDL,
     ALERT_REQUEST_DDL,
     CORRUPT,
     PRIORITY_REQUEST_DDL,
     READ_ALL_DDL,
-    STRICT_JSON,
 )
 
 # (route, method, path pattern); a group in the pattern is the path's id segment.
 ROUTES = [
-    ("create_alert", "POST", r"^/api/v1/analyzer/alerts/price$"),
-    ("delete_alert", "DELETE", r"^/api/v1/analyzer/alerts/price/([^/]+)$"),
-    ("set_priority", "POST", r"^/api/v1/crawler/products/([^/]+)/priority$"),
-    ("crawl_category", "POST", r"^/api/v1/crawler/crawl/category/([^/]+)$"),
-    ("crawl_product", "POST", r"^/api/v1/crawler/crawl/product/([^/]+)$"),
-    ("mark_all_read", "PUT", r"^/api/v1/notifications/read-all$"),
-    ("mark_read", "PUT", r"^/api/v1/notifications/([^/]+)/read$"),
-    ("list_notifications", "GET", r"^/api/v1/notifications$"),
-    ("unread_notifications", "GET", r"^/api/v1/notifications/unread$"),
-    ("list_products", "GET", r"^/api/v1/crawler/products$"),
-    ("price_trends", "GET", r"^/api/v1/analyzer/trends/prices$"),
-    ("stock_trends", "GET", r"^/api/v1/analyzer/trends/stock$"),
-    ("price_history", "GET", r"^/api/v1/analyzer/history/prices/([^/]+)$"),
+    ("create_alert", "POST", r"^/api/v1/analyzer/alerts/price\z"),
+    ("delete_alert", "DELETE", r"^/api/v1/analyzer/alerts/price/([^/]+)\z"),
+    ("set_priority", "POST", r"^/api/v1/crawler/products/([^/]+)/priority\z"),
+    ("crawl_category", "POST", r"^/api/v1/crawler/crawl/category/([^/]+)\z"),
+    ("crawl_product", "POST", r"^/api/v1/crawler/crawl/product/([^/]+)\z"),
+    ("mark_all_read", "PUT", r"^/api/v1/notifications/read-all\z"),
+    ("mark_read", "PUT", r"^/api/v1/notifications/([^/]+)/read\z"),
+    ("list_notifications", "GET", r"^/api/v1/notifications\z"),
+    ("unread_notifications", "GET", r"^/api/v1/notifications/unread\z"),
+    ("list_products", "GET", r"^/api/v1/crawler/products\z"),
+    ("price_trends", "GET", r"^/api/v1/analyzer/trends/prices\z"),
+    ("stock_trends", "GET", r"^/api/v1/analyzer/trends/stock\z"),
+    ("price_history", "GET", r"^/api/v1/analyzer/history/prices/([^/]+)\z"),
 ]
 
 UINT32_MAX = 4294967295
@@ -58,7 +57,7 @@ def _route_of(method: Column, path: Column) -> tuple[Column, Column]:
 
 def body_is_object(body: Column) -> Column:
     """True when the body is absent or one strict JSON object."""
-    return body.isNull() | F.from_json(body, "map<string,string>", STRICT_JSON).isNotNull()
+    return body.isNull() | strict_json(body, "map<string,string>").isNotNull()
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def requests_of(requests: DataFrame, route: str) -> DataFrame:
 
 
 def _with_body(df: DataFrame, ddl: str) -> DataFrame:
-    return with_parsed(df, "_b", F.from_json(F.col("body"), ddl, STRICT_JSON))
+    return with_parsed(df, "_b", strict_json(F.col("body"), ddl))
 
 
 def alert_create_requests(requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.expressions import rfc3339_micros
-from shelfwatch.sources.payloads import with_parsed
+from shelfwatch.sources.payloads import strict_json, with_parsed
 from shelfwatch.sources.tables import stream_source_path
 from shelfwatch.schemas import (
     CORRUPT,
@@ -22,7 +22,6 @@ from shelfwatch.schemas import (
     PRODUCT_PRIORITIES,
     PRODUCT_UPDATE_DDL,
     PRODUCT_UPDATES,
-    STRICT_JSON,
     TABLE_SCHEMAS,
     USER_NOTIFICATIONS,
 )
@@ -82,9 +81,9 @@ def decode_all(records: DataFrame) -> DataFrame:
     """
     topic = F.col("topic")
     value = F.col("value")
-    upd = F.from_json(value, PRODUCT_UPDATE_DDL, STRICT_JSON)
-    drop = F.from_json(value, PRICE_DROP_DDL, STRICT_JSON)
-    prio = F.from_json(value, PRIORITY_UPDATE_DDL, STRICT_JSON)
+    upd = strict_json(value, PRODUCT_UPDATE_DDL)
+    drop = strict_json(value, PRICE_DROP_DDL)
+    prio = strict_json(value, PRIORITY_UPDATE_DDL)
     parsed = F.struct(F.when(topic == PRODUCT_UPDATES, upd).alias("_u"),
                       F.when(topic == USER_NOTIFICATIONS, drop).alias("_d"),
                       F.when(topic == PRODUCT_PRIORITIES, prio).alias("_p"))
