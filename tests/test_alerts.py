@@ -240,3 +240,11 @@ def test_delete_queue_across_days_matches_a_simulation(spark):
     got = {r.source_id: r._until - base for r in alert_jobs.alert_lifetimes(al, dels).collect()
            if r._until is not None}
     assert got == want
+
+
+def test_matches_without_a_user_fire_too(spark, odd):
+    from shelfwatch.plans import alert_jobs
+
+    matched = alert_jobs.match_alerts_job(spark, odd).where("user_id is null").count()
+    fired = alert_jobs.apply_cooldown_job(spark, odd).where("user_id is null").count()
+    assert matched > 0 and 0 < fired <= matched
