@@ -38,6 +38,31 @@ def positions_within(df: DataFrame, keys: list[str], bucket: Column, order: list
     return out.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")).drop(_BUCKET, _LOCAL, _OFFSET)
 
 
+def last_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``, the last non-null ``value`` among the rows before this one
+    in its ``keys`` group along ``order``; null when there is none.
+
+    ``bucket`` must never decrease along ``order``.  Rows are walked within
+    their (group, bucket); what earlier buckets leave behind comes from a small
+    table of buckets, so no group is walked in one task.
+    """
+    rows = df.withColumn(_BUCKET, bucket).withColumn("_value", value)
+    earlier = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_within", F.last("_value", ignorenulls=True).over(earlier))
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    ends = rows.groupBy(*keys, _BUCKET).agg(F.max_by("_value", place).alias("_end"))
+    buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, _BUCKET, F.last("_end", ignorenulls=True).over(buckets).alias("_carried"))
+    out = join_null_safe(rows, carried, [*keys, _BUCKET])
+    return out.withColumn(name, F.coalesce("_within", "_carried")).drop(_BUCKET, "_value", "_within", "_carried")
+
+
+def hour_of(time: str) -> Column:
+    """The hour of a timestamp as a number: a bucket for orders that begin with
+    it.  A missing time comes before all others."""
+    return F.coalesce(F.floor(F.unix_micros(time) / F.lit(3_600_000_000)), F.lit(-(1 << 40)).cast("bigint"))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key, as grouping
     does; the result keeps one copy of each key column."""

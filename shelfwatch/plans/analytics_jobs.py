@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import analytics
+from shelfwatch.operators import analytics, category_tree
 from shelfwatch.operators.priorities import trending_priority_updates
 from shelfwatch.plans.context import SNAPSHOT_AS_OF, Tables
 from shelfwatch.session import fresh_dir
@@ -22,6 +22,12 @@ def product_stats_job(spark: SparkSession, location: str, as_of=SNAPSHOT_AS_OF)
     return analytics.product_stats(Tables(spark, location).live("products"), as_of)
 
 
+def category_price_trends_job(spark: SparkSession, location: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """How prices moved in the last 30 days in each category and all below it."""
+    t = Tables(spark, location)
+    return category_tree.category_price_trends(t.live("categories"), t.live("products"), t.live("price_histories"), as_of)
+
+
 def price_stats_job(spark: SparkSession, location: str) -> DataFrame:
     return analytics.price_stats(Tables(spark, location).live("price_histories"))
 

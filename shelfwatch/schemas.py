@@ -22,6 +22,8 @@ TABLE_DDL = {
                        "new_price DOUBLE, change_percent DOUBLE",
     "stock_histories": f"{_AUDIT}, seq BIGINT, product_id BIGINT, variant_id BIGINT, previous_stock BIGINT, "
                        "new_stock BIGINT, change_quantity BIGINT",
+    "brands": f"{_AUDIT}, external_id STRING, name STRING, logo_url STRING, is_active BOOLEAN",
+    "sellers": f"{_AUDIT}, external_id STRING, name STRING, rating DOUBLE, positive_ratio DOUBLE, is_active BOOLEAN",
     "users": f"{_AUDIT}, email STRING",
     "user_favorites": f"{_AUDIT}, user_id BIGINT, product_id BIGINT",
     "notifications": f"{_AUDIT}, user_id BIGINT, product_id BIGINT, message STRING, is_read BOOLEAN, "
@@ -32,6 +34,7 @@ TABLE_DDL = {
     "topic_records": "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP",
     "api_requests": "request_id STRING, received_at TIMESTAMP, method STRING, path STRING, query STRING, "
                     "body STRING",
+    "connections": "connection_id BIGINT, user_id BIGINT, connected_at TIMESTAMP, disconnected_at TIMESTAMP",
 }
 
 # Readers accept the DDL text directly, so no session is needed at import time.

@@ -12,6 +12,7 @@ from shelfwatch.plans import (
     analytics_jobs,
     catalog_jobs,
     crawl_jobs,
+    favorite_jobs,
     inbox_jobs,
     ingest_jobs,
     message_jobs,
@@ -23,8 +24,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 BATCH_JOBS = {
     f"{mod.__name__.rsplit('.', 1)[1]}.{name}": getattr(mod, name)
-    for mod in (alert_jobs, analytics_jobs, catalog_jobs, crawl_jobs, inbox_jobs, ingest_jobs, message_jobs,
-                route_jobs)
+    for mod in (alert_jobs, analytics_jobs, catalog_jobs, crawl_jobs, favorite_jobs, inbox_jobs, ingest_jobs,
+                message_jobs, route_jobs)
     for name in dir(mod) if name.endswith("_job")
 }
 
