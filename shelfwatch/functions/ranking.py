@@ -40,21 +40,28 @@ def positions_within(df: DataFrame, keys: list[str], bucket: Column, order: list
 
 def last_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: Column, name: str) -> DataFrame:
     """Add ``name``, the last non-null ``value`` among the rows before this one
-    in its ``keys`` group along ``order``; null when there is none.
+    in its ``keys`` group along ``order``; null when there is none.  ``bucket``
+    must never decrease along ``order``."""
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    return _before(df, keys, bucket, order, value, name, lambda c: F.last(c, ignorenulls=True), F.max_by("_value", place), F.coalesce)
 
-    ``bucket`` must never decrease along ``order``.  Rows are walked within
-    their (group, bucket); what earlier buckets leave behind comes from a small
-    table of buckets, so no group is walked in one task.
-    """
+
+def highest_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: Column, name: str) -> DataFrame:
+    """As ``last_before``, but the highest ``value`` of the rows before."""
+    return _before(df, keys, bucket, order, value, name, F.max, F.max("_value"), F.greatest)
+
+
+def _before(df, keys, bucket, order, value, name, running, of_bucket, joined) -> DataFrame:
+    """Rows are walked within their (group, bucket); what earlier buckets leave
+    behind comes from a small table of buckets, so no group is walked in one task."""
     rows = df.withColumn(_BUCKET, bucket).withColumn("_value", value)
     earlier = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_within", F.last("_value", ignorenulls=True).over(earlier))
-    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
-    ends = rows.groupBy(*keys, _BUCKET).agg(F.max_by("_value", place).alias("_end"))
+    rows = rows.withColumn("_within", running("_value").over(earlier))
+    ends = rows.groupBy(*keys, _BUCKET).agg(of_bucket.alias("_end"))
     buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(*keys, _BUCKET, F.last("_end", ignorenulls=True).over(buckets).alias("_carried"))
+    carried = ends.select(*keys, _BUCKET, running("_end").over(buckets).alias("_carried"))
     out = join_null_safe(rows, carried, [*keys, _BUCKET])
-    return out.withColumn(name, F.coalesce("_within", "_carried")).drop(_BUCKET, "_value", "_within", "_carried")
+    return out.withColumn(name, joined("_within", "_carried")).drop(_BUCKET, "_value", "_within", "_carried")
 
 
 def hour_of(time: str) -> Column:

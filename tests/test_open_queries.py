@@ -4,6 +4,7 @@ small scenarios."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -27,13 +28,14 @@ def test_written_messages_decode_back_to_the_same_updates(spark, sf001, scratch)
 
 def test_live_deliveries_match_a_brute_force_session_check(spark, sf001):
     t = Tables(spark, sf001)
-    sessions = [(r.user_id, r.connected_from, r.connected_until)
-                for r in inbox_jobs.inbox_sessions(t.raw("api_requests")).collect()]
+    sessions = defaultdict(list)
+    for r in t.raw("connections").collect():
+        sessions[r.user_id].append((r.connected_at, r.disconnected_at or dt.datetime.max))
     rendered = inbox_jobs.rendered(t).collect()
     want = {(r.offset, r.user_id) for r in rendered
-            if any(u == r.user_id and a <= r.delivered_at < b for u, a, b in sessions)}
+            if any(a <= r.delivered_at < b for a, b in sessions[r.user_id])}
     got = {(r.offset, r.user_id) for r in inbox_jobs.live_deliveries_job(spark, sf001).collect()}
-    assert got == want
+    assert got == want and want
 
 
 def test_related_rows_cover_every_named_entity_once(spark, sf001):

@@ -49,7 +49,7 @@ def test_read_topic_resumes_after_a_stop(spark, sf001, scratch):
 
 def test_notification_stream_equals_batch(spark, sf001, scratch):
     _split_copy(spark, sf001, scratch, "topic_records", ["offset"], 3)
-    for name in ("api_requests",):
+    for name in ("connections",):
         Tables(spark, sf001).raw(name).write.parquet(f"{scratch}/{name}.parquet")
     got = {tuple(r) for r in topic_streams.notification_stream(spark, scratch, work=f"{scratch}/w",
                                                                  max_files=1).collect()}
@@ -77,7 +77,7 @@ def test_cooldown_state_carries_across_batches(spark, sf001, scratch):
 
     src = f"{scratch}/src"
     _split_copy(spark, sf001, src, "topic_records", ["offset"], 3)
-    for name in ("products", "price_histories", "variants", "user_favorites", "api_requests", "users"):
+    for name in ("products", "price_histories", "variants", "user_favorites", "connections", "users"):
         Tables(spark, sf001).raw(name).write.parquet(f"{src}/{name}.parquet")
     _, split_sink = alert_streams.alert_candidate_stream(spark, src, work=f"{scratch}/c", max_files=1)
     split = {tuple(r) for r in alert_streams.cooldown_stream(spark, split_sink, work=f"{scratch}/f",
