@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import changes, normalize
+from shelfwatch.operators import changes, export, normalize, related
 from shelfwatch.plans.context import Tables
 from shelfwatch.session import checkpointed, fresh_dir
 from shelfwatch.schemas import PRODUCT_UPDATES
@@ -178,51 +178,43 @@ def product_update_events_run(spark: SparkSession, location: str) -> DataFrame:
     return events
 
 
-def related_rows(docs: DataFrame, stored_categories: DataFrame, products: DataFrame) -> DataFrame:
-    """The rows saved with each product besides the product and its variants,
-    in one long table ``(table, external_id, id, is_new, product_id)``.
-
-    Brands, sellers, attributes and attribute values are resolved by their
-    natural key and inserted when absent; a category stub is inserted only
-    when no stored category has its external id (a stub never overwrites a
-    full category); media rows belong to the product they came with.
-    """
-    prod_ids = products.select(F.col("external_id").alias("product_external_id"), F.col("id").alias("product_id"))
-    brands = normalize.extract_brands(docs).select(F.lit("brands").alias("table"), "external_id")
-    sellers = normalize.extract_sellers(docs).select(F.lit("sellers").alias("table"), "external_id")
-    stubs = normalize.extract_category_refs(docs).select("external_id")
-    cat_ids = stored_categories.select("external_id", F.col("id").alias("_sid"))
-    cats = stubs.join(cat_ids, "external_id", "left").select(
-        F.lit("categories").alias("table"), "external_id", F.col("_sid").alias("_stored"))
-    attrs = normalize.extract_product_attributes(docs)
-    attributes = attrs.select(F.lit("attributes").alias("table"),
-                              F.col("attribute_external_id").alias("external_id")).distinct()
-    values = normalize.attribute_values(docs).select(F.lit("attribute_values").alias("table"),
-                                                     F.col("value_key").alias("external_id"))
-    keyed = (brands.unionByName(sellers).unionByName(attributes).unionByName(values)
-             .withColumn("_stored", F.lit(None).cast("bigint")).unionByName(cats))
-    entities = keyed.select("table", "external_id",
-                            F.coalesce("_stored", hashed_id("related", "table", "external_id")).alias("id"),
-                            F.col("_stored").isNull().alias("is_new"), F.lit(None).cast("bigint").alias("product_id"))
-    images = normalize.extract_images(docs).select(F.lit("images").alias("table"), "external_id",
-                                                   "product_external_id").distinct()
-    videos = normalize.extract_videos(docs).select(F.lit("videos").alias("table"), "external_id",
-                                                   "product_external_id").distinct()
-    media = images.unionByName(videos).join(prod_ids, "product_external_id", "left").select(
-        "table", "external_id", hashed_id("media", "table", "product_external_id", "external_id").alias("id"),
-        F.lit(True).alias("is_new"), "product_id")
-    return entities.unionByName(media)
-
-
-def upsert_related_job(spark: SparkSession, location: str) -> DataFrame:
+def upsert_related_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Brands, sellers, category stubs, media, attributes and links of all
+    fetched products.  With ``output`` they are written there, split by table."""
     t = Tables(spark, location)
-    # Eight outputs come from the same documents: parse them once.
+    # Nine outputs come from the same documents: parse them once.
     docs = checkpointed(_docs(t, dedupe=False).drop("description"))
-    products = product_ids(t.all("products"), docs)
-    return related_rows(docs, t.live("categories"), products)
+    rows = related.related_rows(docs, t.all("brands"), t.all("sellers"), t.live("categories"), product_ids(t.all("products"), docs), _stored(t))
+    if output:
+        return spark.read.parquet(publish(rows, f"{output}/related", "table")).select(*rows.columns)
+    return rows
+
+
+def upsert_related_run(spark: SparkSession, location: str) -> DataFrame:
+    return upsert_related_job(spark, location, fresh_dir(spark, "upsert_related"))
+
+
+def catalog_export_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The catalog after all crawls, one flat row per product.  With ``output``
+    it is written there as JSON lines, which most tools read."""
+    t = Tables(spark, location)
+    # Read for the variants, the references and three kinds of names: parse once.
+    docs = checkpointed(_docs(t, dedupe=False).select(
+        "seq", "fetched_at", "external_id", "name", "is_in_stock", "installment_count", "variants", "images", "category_external_id", "category_name",
+        "brand_external_id", "brand_name", "brand_logo_url", "seller_external_id", "seller_name", "seller_rating", "positive_ratio"))
+    rows = export.catalog_export(docs, t.all("products"), changes.upsert_variants(_stored(t), docs),
+                                 checkpointed(changes.upsert_categories(t.live("categories"), _tree_rows(t))), t.all("brands"), t.all("sellers"))
+    if output:
+        rows = checkpointed(rows)
+        rows.write.json(f"{output}/catalog", ignoreNullFields=False)
+    return rows
+
+
+def catalog_export_run(spark: SparkSession, location: str) -> DataFrame:
+    return catalog_export_job(spark, location, fresh_dir(spark, "catalog_export"))
 
 
-def product_references(merged: DataFrame, stored_all: DataFrame, docs: DataFrame, related: DataFrame) -> DataFrame:
+def product_references(merged: DataFrame, stored_all: DataFrame, docs: DataFrame, saved: DataFrame) -> DataFrame:
     """``category_id``, ``brand_id`` and ``seller_id`` for the merged products.
 
     A fetched product takes the category, brand and seller named by its latest
@@ -233,7 +225,7 @@ def product_references(merged: DataFrame, stored_all: DataFrame, docs: DataFrame
         F.struct("fetched_at", "seq")).alias("_ref"))
 
     def ids(table: str, name: str) -> DataFrame:
-        return related.where(F.col("table") == table).select(F.col("external_id").alias(f"_{name}_ext"),
+        return saved.where(F.col("table") == table).select(F.col("external_id").alias(f"_{name}_ext"),
                                                               F.col("id").alias(f"_{name}_id"))
 
     stored = stored_all.select("external_id", F.col("category_id").alias("_sc"), F.col("brand_id").alias("_sb"),

@@ -96,8 +96,9 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
-def publish(df: DataFrame, root: str) -> str:
+def publish(df: DataFrame, root: str, *split_by: str) -> str:
     """Write ``df`` as the next version under ``root`` and return its folder.
+    Columns in ``split_by`` become folders, so that readers of one value skip the rest.
 
     The version number follows every version folder already there, complete
     or not, and the write fails rather than replace existing files: a job
@@ -111,7 +112,7 @@ def publish(df: DataFrame, root: str) -> str:
             if status.isDirectory() and name.startswith("version="):
                 taken.append(int(name.split("=", 1)[1]))
     path = version_path(root, max(taken) + 1)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*split_by).parquet(path)
     return path
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import changes
+from shelfwatch.operators.related import related_rows
 from shelfwatch.plans.context import Tables
-from shelfwatch.plans.ingest_jobs import product_references, related_rows
+from shelfwatch.plans.ingest_jobs import product_references
 from shelfwatch.schemas import PRODUCT_UPDATES, TABLE_SCHEMAS
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import payloads, topics
@@ -74,7 +75,7 @@ def product_ingest(spark: SparkSession, location: str, work: str | None = None,
         docs = docs.cache()
         changes.change_history(docs, pairs).write.mode("overwrite").parquet(version_path(f"{work}/history", out))
         merged_products = changes.upsert_products(products, docs)
-        related = related_rows(docs, t.live("categories"), merged_products)
+        related = related_rows(docs, t.all("brands"), t.all("sellers"), t.live("categories"), merged_products, pairs)
         related.write.mode("overwrite").parquet(version_path(f"{work}/related", out))
         related = spark.read.parquet(version_path(f"{work}/related", out))
         with_refs = product_references(merged_products, products, docs, related)

@@ -48,7 +48,26 @@ def test_related_rows_cover_every_named_entity_once(spark, sf001):
         assert (r.external_id in stored) == (not r.is_new)
         if not r.is_new:
             assert r.id == stored[r.external_id]
-    assert rows.select("table", "external_id", "product_id").distinct().count() == rows.count()
+    assert rows.select("table", "id").distinct().count() == rows.count()
+
+
+def test_related_rows_point_to_saved_rows(spark, odd, scratch):
+    rows = ingest_jobs.upsert_related_job(spark, odd, scratch).collect()
+    ids = defaultdict(set)
+    for r in rows:
+        ids[r.table].add(r.id)
+    products = {r.id for r in ingest_jobs.upsert_products_job(spark, odd).collect()}
+    variants = {r.id for r in ingest_jobs.upsert_variants_job(spark, odd).collect()}
+    assert len(ids) == 9
+    for r in rows:
+        assert r.product_id is None or r.product_id in products
+        assert r.variant_id is None or r.variant_id in variants
+        assert r.attribute_id is None or r.attribute_id in ids["attributes"]
+        assert r.value_id is None or r.value_id in ids["attribute_values"]
+    stored = {r.external_id: (r.id, r.name, r.logo_url) for r in Tables(spark, odd).all("brands").collect()}
+    brands = [r for r in rows if r.table == "brands"]
+    assert all((r.id, r.name, r.url) == stored[r.external_id] for r in brands if not r.is_new)
+    assert {r.external_id for r in brands if r.is_new}.isdisjoint(stored) and any(not r.is_new for r in brands)
 
 
 T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)

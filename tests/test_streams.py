@@ -61,7 +61,7 @@ def test_notification_stream_equals_batch(spark, sf001, scratch):
 def test_ingest_stream_equals_batch_and_adds_nothing_twice(spark, sf001, scratch):
     src = f"{scratch}/src"
     _split_copy(spark, sf001, src, "product_pages", ["fetched_at", "seq"], 3)
-    for name in ("products", "variants", "categories"):
+    for name in ("products", "variants", "categories", "brands", "sellers"):
         Tables(spark, sf001).raw(name).write.parquet(f"{src}/{name}.parquet")
     work = f"{scratch}/w"
     got = ingest_stream.product_ingest(spark, src, work=work, max_files=1)
@@ -77,7 +77,7 @@ def test_cooldown_state_carries_across_batches(spark, sf001, scratch):
 
     src = f"{scratch}/src"
     _split_copy(spark, sf001, src, "topic_records", ["offset"], 3)
-    for name in ("products", "price_histories", "variants", "user_favorites", "connections", "users"):
+    for name in ("products", "price_histories", "variants", "user_favorites", "api_requests", "users"):
         Tables(spark, sf001).raw(name).write.parquet(f"{src}/{name}.parquet")
     _, split_sink = alert_streams.alert_candidate_stream(spark, src, work=f"{scratch}/c", max_files=1)
     split = {tuple(r) for r in alert_streams.cooldown_stream(spark, split_sink, work=f"{scratch}/f",
