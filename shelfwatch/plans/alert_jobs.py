@@ -123,14 +123,14 @@ def match_alerts_job(spark: SparkSession, location: str) -> DataFrame:
 
 def fired_matches(t: Tables) -> DataFrame:
     """Fired matches against the tables as they are: every update of a
-    product sees the same changes and alerts, so the cooldown folds once per
+    product sees the same changes and alerts, so the cooldown runs once per
     product (``apply_cooldown_fixed``)."""
     per_product = alerts.product_matches(_recent(t), remaining_alerts(t), t.live("variants"))
     return alerts.apply_cooldown_fixed(resolved_updates(t), per_product)
 
 
 def apply_cooldown_job(spark: SparkSession, location: str) -> DataFrame:
-    return fired_matches(Tables(spark, location))
+    return fired_matches(Tables(spark, location)).drop("partition")
 
 
 def price_drop_events_job(spark: SparkSession, location: str, output: str | None = None,
@@ -143,7 +143,7 @@ def price_drop_events_job(spark: SparkSession, location: str, output: str | None
     if output or topic_options:
         topics.write_topic(topics.encode_messages(events, "key", alerts.PRICE_DROP_FIELDS), USER_NOTIFICATIONS,
                            topic_options, f"{output}/{USER_NOTIFICATIONS}" if output else None)
-    return events
+    return events.drop("partition", "fired_at")
 
 
 def price_drop_events_run(spark: SparkSession, location: str) -> DataFrame:
@@ -220,9 +220,7 @@ def alert_flow_job(spark: SparkSession, location: str) -> DataFrame:
     alive = (F.col("_from").isNull() | (F.col("_from") <= tm)) & (F.col("_until").isNull() | (tm < F.col("_until")))
     matches = matches.where(alive)
     fired = alerts.apply_cooldown(matches)
-    events = alerts.price_drop_events(fired, t.live("price_histories"), t.all("products"))
-    return events.join(fired.select("offset", "user_id", "history_id", "fired_at"),
-                       ["offset", "user_id", "history_id"])
+    return alerts.price_drop_events(fired, t.live("price_histories"), t.all("products"))
 
 
 def ingested_price_history(t: Tables) -> DataFrame:
@@ -276,7 +274,7 @@ def newest_as_of_updates(history: DataFrame, updates: DataFrame, n: int = alerts
     # A change without a time counts as the oldest, in a day before all others.
     day = F.coalesce(F.floor(F.unix_micros("created_at") / F.lit(DAY_MICROS)), F.lit(-(1 << 40)).cast("bigint"))
     hist = history.select(*keys, "created_at", "id", day.alias("_day"), change.alias("_c"))
-    upd = updates.select(*keys, "offset", "t", F.floor(F.unix_micros("t") / F.lit(DAY_MICROS)).alias("_day"))
+    upd = updates.select(*keys, F.struct(*alerts.UPDATE).alias("update"), "t", F.floor(F.unix_micros("t") / F.lit(DAY_MICROS)).alias("_day"))
 
     def newest(arr):
         return F.slice(F.reverse(F.array_sort(arr)), 1, n)
@@ -301,17 +299,17 @@ def newest_as_of_updates(history: DataFrame, updates: DataFrame, n: int = alerts
              .where(F.col("_k") == 0).drop("_k"))
     # Updates take the rolling array of the latest change of their day before them.
     merged = rolled.select(*keys, "_day", F.col("created_at").alias("_t"), F.lit(0).alias("_k"),
-                           F.col("id").alias("_o"), "_arr", F.lit(None).cast("bigint").alias("offset"))
+                           F.col("id").alias("_o"), "_arr", F.lit(None).cast(upd.schema["update"].dataType).alias("update"))
     merged = merged.unionByName(upd.select(*keys, "_day", F.col("t").alias("_t"), F.lit(1).alias("_k"),
-                                           F.col("offset").alias("_o"),
-                                           F.lit(None).cast(rolled.schema["_arr"].dataType).alias("_arr"), "offset"))
+                                           F.lit(0).alias("_o"),
+                                           F.lit(None).cast(rolled.schema["_arr"].dataType).alias("_arr"), "update"))
     running = Window.partitionBy(*keys, "_day").orderBy("_t", "_k", "_o").rowsBetween(Window.unboundedPreceding, 0)
-    per_update = merged.select(*keys, "_day", "_k", "offset",
+    per_update = merged.select(*keys, "_day", "_k", "_t", "update",
                                F.last("_arr", ignorenulls=True).over(running).alias("_within")).where(F.col("_k") == 1)
     joined = per_update.join(carry, [*keys, "_day"], "left")
     combined = newest(F.concat(F.coalesce("_within", F.array()), F.coalesce("_carry", F.array())))
-    ranked = joined.select(*keys, "offset", F.posexplode(combined).alias("_pos", "c"))
-    return ranked.select("offset", *keys, F.col("c.history_id").alias("history_id"),
+    ranked = joined.select(*keys, "_t", "update", F.posexplode(combined).alias("_pos", "c"))
+    return ranked.select("update.*", F.col("_t").alias("t"), *keys, F.col("c.history_id").alias("history_id"),
                          (F.col("_pos") + 1).cast("int").alias("rank"), "c.variant_id", "c.previous_price",
                          "c.new_price", "c.change_percent", "c.created_at")
 
@@ -325,11 +323,8 @@ def alert_replay_job(spark: SparkSession, location: str) -> DataFrame:
     recent = newest_as_of_updates(history, updates)
     live_variants = t.live("variants").select(F.col("id").alias("variant_id"))
     recent = recent.join(live_variants, "variant_id", "left_semi")
-    matches = (recent.join(updates.select("offset", "t"), "offset")
-               .join(remaining_alerts(t).withColumnRenamed("variant_id", "alert_variant_id"), "product_id")
+    matches = (recent.join(remaining_alerts(t).withColumnRenamed("variant_id", "alert_variant_id"), "product_id")
                .where(F.col("change_percent") <= -F.col("discount_percent")))
     fired = alerts.apply_cooldown(matches)
     changed = history.select(F.col("id"), "variant_id", "previous_price", "new_price", "change_percent")
-    events = alerts.price_drop_events(fired, changed, t.all("products"))
-    return events.join(fired.select("offset", "user_id", "history_id", "fired_at"),
-                       ["offset", "user_id", "history_id"])
+    return alerts.price_drop_events(fired, changed, t.all("products"))

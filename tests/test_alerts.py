@@ -17,7 +17,7 @@ def _hours(h):
 
 def test_cooldown_fires_at_0_25_50(spark):
     rows = [(1, 1, i, _hours(h)) for i, h in enumerate([0, 10, 24, 25, 48, 50])]
-    cands = spark.createDataFrame(rows, "user_id bigint, product_id bigint, offset bigint, t timestamp")
+    cands = spark.createDataFrame(rows, "user_id bigint, product_id bigint, offset bigint, t timestamp").selectExpr("*", "0 partition")
     fired = sorted(r.offset for r in alerts.cooldown_fires(cands, ["user_id", "product_id"]).collect())
     assert fired == [0, 3, 5]
 
@@ -141,7 +141,7 @@ def _fold_model(rows):
     return out
 
 
-def test_distributed_cooldown_equals_the_fold(spark):
+def test_cooldown_equals_a_plain_fold(spark):
     import random
 
     rng = random.Random(3)
@@ -152,11 +152,16 @@ def test_distributed_cooldown_equals_the_fold(spark):
             h += rng.choice([0, 0.5, 1, 3, 7, 12, 24, 24, 25, 30, 50]) * rng.random() * 2
             rows.append((key, off, _hours(h)))
     rows += [(99, i, _hours(h)) for i, h in enumerate([0, 10, 24, 25, 48, 50, 50, 74, 75])]
-    cands = spark.createDataFrame(rows, "k bigint, offset bigint, t timestamp")
+    rows += [(None, i, _hours(h)) for i, h in enumerate([0, 24, 25])]
+    cands = spark.createDataFrame(rows, "k bigint, offset bigint, t timestamp").selectExpr("*", "0 partition")
     want = _fold_model(rows)
-    assert {tuple(r) for r in alerts.cooldown_fires(cands, ["k"]).collect()} == want
-    assert {tuple(r) for r in alerts.cooldown_fires(cands, ["k"], fold_limit=3).collect()} == want
-    assert {(r.k, r.offset) for r in alerts.cooldown_fires_distributed(cands, ["k"]).collect()} == want
+    found = [(r.k, r.offset) for r in alerts.cooldown_fires(cands, ["k"]).collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
+def test_updates_of_two_partitions_with_one_offset_are_two(spark):
+    cands = spark.createDataFrame([(1, 0, 5, T0), (1, 1, 5, _hours(30))], "k long, partition int, offset long, t timestamp")
+    assert {(r.partition, r.offset) for r in alerts.cooldown_fires(cands, ["k"]).collect()} == {(0, 5), (1, 5)}
 
 
 def test_deletes_over_time_remove_the_oldest_existing_alert(spark):
@@ -194,7 +199,7 @@ def test_newest_changes_as_of_each_update_match_brute_force(spark):
                                                                rng.randint(0, 20) * 0.5)))
     hdf = spark.createDataFrame(hist, "id bigint, product_id bigint, created_at timestamp, variant_id bigint, "
                                       "previous_price double, new_price double, change_percent double")
-    udf = spark.createDataFrame(ups, "offset bigint, product_id bigint, t timestamp")
+    udf = spark.createDataFrame(ups, "offset bigint, product_id bigint, t timestamp").selectExpr("*", "0 partition")
     want = set()
     for off, product, t in ups:
         rows = sorted((r for r in hist if r[1] == product and r[2] <= t), key=lambda r: (r[2], r[0]), reverse=True)
