@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import alerts, changes
 from shelfwatch.plans.context import Tables
-from shelfwatch.session import fresh_dir
+from shelfwatch.session import checkpointed, fresh_dir
 from shelfwatch.sources import payloads, requests, topics
 from shelfwatch.sources.tables import hashed_id, publish
 from shelfwatch.schemas import USER_NOTIFICATIONS
@@ -215,11 +215,13 @@ def alert_flow_job(spark: SparkSession, location: str) -> DataFrame:
     deletes = requests.alert_delete_requests(t.raw("api_requests"))
     timed = alert_lifetimes(all_alerts(t), deletes)
     per_product = alerts.product_matches(_recent(t), timed, t.live("variants"))
-    matches = resolved_updates(t).join(per_product, "product_id")
+    # An alert's matching changes, ten at most, travel as one row.
+    per_alert = per_product.groupBy(*alerts.USER_PRODUCT, *alerts.ORDER_COLUMNS, "source", "source_id", "_from", "_until").agg(
+        F.sort_array(F.collect_list("history_id")).alias("history_ids"))
+    matches = resolved_updates(t).where("t is not null").join(per_alert, "product_id")
     tm = F.unix_micros("t")
     alive = (F.col("_from").isNull() | (F.col("_from") <= tm)) & (F.col("_until").isNull() | (tm < F.col("_until")))
-    matches = matches.where(alive)
-    fired = alerts.apply_cooldown(matches)
+    fired = alerts.fire(alerts.first_alert(matches.where(alive), alerts.USER_PRODUCT))
     return alerts.price_drop_events(fired, t.live("price_histories"), t.all("products"))
 
 
@@ -247,9 +249,9 @@ def ingested_price_history(t: Tables) -> DataFrame:
         F.coalesce("_pid", hashed_id("product", "product_external_id")).alias("product_id"),
         F.coalesce("_vid", hashed_id("variant", "product_external_id", "variant_external_id")).alias("variant_id"),
         F.col("previous_value").alias("previous_price"), F.col("new_value").alias("new_price"),
-        F.col("change").alias("change_percent"))
+        F.col("change").alias("change_percent"), F.lit(True).alias("crawled"))
     old_rows = t.live("price_histories").select("id", "created_at", "product_id", "variant_id", "previous_price",
-                                                "new_price", "change_percent")
+                                                "new_price", "change_percent", F.lit(False).alias("crawled"))
     return old_rows.unionByName(new_rows)
 
 
@@ -318,13 +320,15 @@ def alert_replay_job(spark: SparkSession, location: str) -> DataFrame:
     """Replay alert firing over the ingested history: each update sees the
     product's ten newest changes as of its own time, not as of today."""
     t = Tables(spark, location)
-    history = ingested_price_history(t)
+    history = checkpointed(ingested_price_history(t))
     updates = resolved_updates(t).where(F.col("t").isNotNull())
-    recent = newest_as_of_updates(history, updates)
-    live_variants = t.live("variants").select(F.col("id").alias("variant_id"))
-    recent = recent.join(live_variants, "variant_id", "left_semi")
-    matches = (recent.join(remaining_alerts(t).withColumnRenamed("variant_id", "alert_variant_id"), "product_id")
-               .where(F.col("change_percent") <= -F.col("discount_percent")))
-    fired = alerts.apply_cooldown(matches)
+    # A change counts while its variant exists: stored ones that are live, and all that crawls found.
+    variants = t.live("variants").select(F.col("id").alias("variant_id")).unionByName(history.where("crawled").select("variant_id"))
+    recent = newest_as_of_updates(history, updates).join(variants, "variant_id", "left_semi")
+    # An update's changes, ten at most, meet the product's alerts as one row.
+    recent = recent.groupBy("product_id", *alerts.UPDATE, "t").agg(F.sort_array(F.collect_list(F.struct("history_id", "change_percent"))).alias("_changes"))
+    steep = F.filter("_changes", lambda c: c["change_percent"] <= -F.col("discount_percent"))
+    matches = recent.join(remaining_alerts(t), "product_id").withColumn("history_ids", F.transform(steep, lambda c: c["history_id"]))
+    fired = alerts.fire(alerts.first_alert(matches.where(F.size("history_ids") > 0), alerts.USER_PRODUCT))
     changed = history.select(F.col("id"), "variant_id", "previous_price", "new_price", "change_percent")
     return alerts.price_drop_events(fired, changed, t.all("products"))
