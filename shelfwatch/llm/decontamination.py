@@ -1,9 +1,9 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
 
-A test item's word n-grams are ranked by how many training documents hold them,
-and the rarer ones are its seeds.  Where a document holds several seeds of an
-item, the surrounding passage is aligned with the item (Smith-Waterman over
-words), so edited copies score by how much of the item they keep.
+All word n-grams of a test item are its seeds, as an edit can leave any of them.
+Where a document holds a seed and enough of the item's words around it, the
+passage is aligned with the item (Smith-Waterman over words), so edited copies
+score by how much of the item they keep.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from shelfwatch.llm.staging import staged
 from shelfwatch.llm.words import PUNCTUATION, find_words, flat, hash_windows, hash_words, lowered, ranges, stretches, window_starts
 
 SEED_WORDS = 3
-# Seeds that bring an item to alignment, or all of them if it has fewer.
-SEEDS_NEEDED = 2
 # Test items are sent to the tasks in blocks of about this many bytes.
 BLOCK_BYTES = 4 << 20
 GAP, MISMATCH = 0.5, 0.5
@@ -64,17 +62,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(table.column("item_id").to_numpy(), words, first, seeds[order], item[order], place[order])
 
-    def rarest(self, frequency: np.ndarray) -> Items:
-        """The rarer half of each item's seeds, with ties, and never under four."""
-        order = np.lexsort((frequency, self.item))
-        counts = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.minimum(np.maximum(4, -(-counts // 2)), counts) - 1
-        limit = np.zeros(len(self.ids), np.int64)
-        filled = counts > 0
-        limit[filled] = frequency[order][(np.cumsum(counts) - counts + rank)[filled]]
-        keep = frequency <= limit[self.item]
-        return Items(self.ids, self.words, self.first, self.seeds[keep], self.item[keep], self.place[keep])
-
 
 def _seed_hits(words: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where texts hold a wanted seed: text, word number, and the seed's place in ``wanted`` (distinct, ascending)."""
@@ -95,16 +82,6 @@ def _seed_hits(words: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> tupl
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(wanted), np.int64)
-    for batch in stretches(batches):
-        text, _, seed = _seed_hits(*_word_hashes(batch.column("text")), wanted)
-        once = np.unique(text * len(wanted) + seed) % max(len(wanted), 1)
-        counts += np.bincount(once, minlength=len(wanted))
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["seed", "n"])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment score (one per shared word, less for edits) and the passage word after its end."""
     slope = GAP * np.arange(len(passage) + 1)
@@ -123,7 +100,6 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 def _leaks(batches: Iterator[pa.RecordBatch], items: Items, similarity: float) -> Iterator[pa.RecordBatch]:
     wanted, begins, counts = np.unique(items.seeds, return_index=True, return_counts=True)
     sizes = np.diff(items.first)
-    needed = np.minimum(SEEDS_NEEDED, np.bincount(items.item, minlength=len(items.ids)))
     for batch in stretches(batches):
         words, first = _word_hashes(batch.column("text"))
         text, at, seed = _seed_hits(words, first, wanted)
@@ -133,27 +109,31 @@ def _leaks(batches: Iterator[pa.RecordBatch], items: Items, similarity: float) -
         item = items.item[entry]
         begin = at - items.place[entry]  # where the item would start
         order = np.lexsort((begin, item, text))
-        text, item, begin, entry = text[order], item[order], begin[order], entry[order]
+        text, item, begin = text[order], item[order], begin[order]
         slack = sizes[item] // 4 + 2
         parted = np.ones(len(text), bool)
         parted[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > slack[1:])
         edges = np.append(np.flatnonzero(parted), len(text))
         rows = []
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            k = int(item[a])
-            if b - a < needed[k] or len(np.unique(items.seeds[entry[a:b]])) < needed[k]:
-                continue
-            t, pad = int(text[a]), int(slack[a])
+            k, t, pad = int(item[a]), int(text[a]), int(slack[a])
             low, high = max(int(begin[a]) - pad, int(first[t])), min(int(begin[b - 1] + sizes[k]) + pad, int(first[t + 1]))
             own, passage = items.words[items.first[k]:items.first[k + 1]], words[low:high]
+            if np.isin(own, passage).sum() < similarity * len(own):  # no alignment scores more than the shared words
+                continue
             score, end = align(own, passage)
             if score >= similarity * len(own):
                 length = align(own[::-1], passage[:end][::-1])[1]
-                rows.append((t, int(items.ids[k]), score / len(own), low + end - length - int(first[t]), low + end - int(first[t])))
+                row = (t, k, score / len(own), low + end - length - int(first[t]), low + end - int(first[t]))
+                if not rows or rows[-1][:2] != row[:2] or row[3] >= rows[-1][4]:
+                    rows.append(row)
+                elif score / len(own) > rows[-1][2]:  # seeds that an item repeats lead to one passage more than once
+                    rows[-1] = row
         picked = pa.array([r[0] for r in rows], pa.int64())
+        ids = pa.array([int(items.ids[r[1]]) for r in rows], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(picked), *(pa.array([r[c] for r in rows], kind) for c, kind in
-                                                   enumerate([pa.int64(), pa.float64(), pa.int64(), pa.int64()], 1))],
+            [batch.column("doc_id").take(picked), ids, *(pa.array([r[c] for r in rows], kind) for c, kind in
+                                                        enumerate([pa.float64(), pa.int64(), pa.int64()], 2))],
             ["doc_id", "item_id", "similarity", "first_word", "end_word"])
 
 
@@ -164,7 +144,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5, i
     One row per passage: document id, item id, ``similarity`` (alignment score
     over the item's words), and the passage as word numbers ``first_word`` to
     ``end_word`` (exclusive; words are parted by white space and punctuation).
-    Items and texts that are null or wordless match nothing.  Test items are
+    A copy is found if it keeps three words of the item in a row.  Items and
+    texts that are null or wordless match nothing.  Test items are
     read in blocks of bounded size, each held against all documents.
     """
     docs = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -176,21 +157,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5, i
     found = [docs.sparkSession.createDataFrame([], schema)]
     for block in range(blocks):
         held = Items.of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow())
-        wanted = np.unique(held.seeds)
-        counted = docs.mapInArrow(_frequency_counter(wanted), "seed long, n long") \
-            .groupBy("seed").agg(F.sum("n").alias("n")).toPandas()  # at most one row per seed of the block
-        frequency = np.zeros(len(wanted), np.int64)
-        frequency[counted["seed"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-        rare = held.rarest(frequency[np.searchsorted(wanted, held.seeds)])
-        found.append(docs.mapInArrow(_leak_finder(rare, similarity), schema))
+        found.append(docs.mapInArrow(_leak_finder(held, similarity), schema))
     leaks = staged(reduce(DataFrame.unionByName, found), "leaks")
     return leaks.withColumnsRenamed({"doc_id": id_column, "item_id": item_column} if id_column != item_column else {})
 
 
-def _frequency_counter(wanted: np.ndarray):
-    return lambda it: _frequencies(it, wanted)
-
-
 def _leak_finder(items: Items, similarity: float):
     return lambda it: _leaks(it, items, similarity)
 
