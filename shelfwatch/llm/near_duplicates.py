@@ -92,11 +92,9 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
 
 def _links_in_cell(parts: list[pa.RecordBatch], size: int, percent: int) -> pa.RecordBatch:
     cell = pa.Table.from_batches(parts).combine_chunks()
-    names, sizes = np.unique(cell.column("component").to_numpy(), return_counts=True)
-    counts = dict(zip(names.tolist(), sizes.tolist()))
-    # The largest group comes last: its own pairs are never looked at.
-    order = np.argsort([counts[g] for g in cell.column("component").to_pylist()], kind="stable")
-    cell = cell.take(order)
+    _, group, sizes = np.unique(cell.column("component").to_numpy(), return_inverse=True, return_counts=True)
+    # The largest group comes last, in one piece even if others are as large: its own pairs are never looked at.
+    cell = cell.take(np.lexsort((group, sizes[group])))
     ids, groups, block = (cell.column(c).to_numpy() for c in ("id", "component", "part"))
     signatures = cell.column("coordinates").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     posting, one_block = cell.column("posting")[0].as_py(), cell.column("low")[0] == cell.column("high")[0]
