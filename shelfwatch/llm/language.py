@@ -82,7 +82,7 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "l
     """Fit the text model on at most ``SAMPLE_PER_LANGUAGE`` rows of each label, chosen by a hash."""
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull()) \
         .select(F.substring(text_column, 1, 4000).alias("text"), F.col(label_column).alias("label"))
-    names = [r["label"] for r in rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(64).collect()]
+    names = [r["label"] for r in rows.groupBy("label").count().orderBy(F.desc("count"), "label").collect()]
     parts = [rows.where(F.col("label") == n).orderBy(F.xxhash64("text")).limit(SAMPLE_PER_LANGUAGE).toArrow() for n in names]
     sample = pa.concat_tables(parts).to_pydict() if parts else {"text": [], "label": []}
     return TextModel.fit(sample["text"], sample["label"])
