@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.staging import staged
@@ -79,12 +79,12 @@ class TextModel:
 
 
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "lang") -> TextModel:
-    """Fit the text model on at most ``SAMPLE_PER_LANGUAGE`` rows of each label, chosen by a hash."""
+    """Fit the text model on at most ``SAMPLE_PER_LANGUAGE`` different texts of every label, chosen by a hash."""
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull()) \
-        .select(F.substring(text_column, 1, 4000).alias("text"), F.col(label_column).alias("label"))
-    names = [r["label"] for r in rows.groupBy("label").count().orderBy(F.desc("count"), "label").collect()]
-    parts = [rows.where(F.col("label") == n).orderBy(F.xxhash64("text")).limit(SAMPLE_PER_LANGUAGE).toArrow() for n in names]
-    sample = pa.concat_tables(parts).to_pydict() if parts else {"text": [], "label": []}
+        .select(F.substring(text_column, 1, 4000).alias("text"), F.col(label_column).alias("label")).withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("key"))
+    chosen = rows.select("label", "key").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
+    sample = rows.join(F.broadcast(chosen), ["label", "key"], "left_semi").select("text", "label").distinct().toArrow().to_pydict()
     return TextModel.fit(sample["text"], sample["label"])
 
 
