@@ -48,12 +48,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [[dict(zip(fields, c)) for c in find_candidates(t.as_py() or "")] for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("owner"), batch.column("repository"), pa.array(found, _FOUND_TYPE)],
-            ["doc_id", "owner", "repository", "found"])
+            [*(batch.column(c) for c in ("doc_id", "text_hash", "owner", "repository")), pa.array(found, _FOUND_TYPE)],
+            ["doc_id", "text_hash", "owner", "repository", "found"])
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: the id and ``secrets``, its candidates in order.
+    """One row per document: the id, ``text_hash`` and ``secrets``, its candidates in order.
 
     A candidate has ``start`` and ``end`` (code points, end exclusive),
     ``kind``, and over the whole corpus the number of ``owners`` and
@@ -62,9 +62,10 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column:
     repositories count as one unknown each; repeated rows are kept.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
-                       F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), F.col(text_column).alias("text"))
+                       F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), F.col(text_column).alias("text"),
+                       F.xxhash64(text_column).alias("text_hash"))
     kind = docs.schema[id_column].dataType.simpleString()
-    scanned = staged(rows.mapInArrow(_scan, f"doc_id {kind}, owner string, repository string, found {_FOUND}")
+    scanned = staged(rows.mapInArrow(_scan, f"doc_id {kind}, text_hash long, owner string, repository string, found {_FOUND}")
                      .withColumn("row", F.monotonically_increasing_id()), "scanned")
     candidates = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.inline("found"))
     holders = candidates.groupBy("value", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
@@ -75,17 +76,20 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column:
                       (F.col("owners") < COPIED_OWNERS).alias("live"))
     judged = candidates.join(spread, "value").groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     empty = F.array().cast(judged.schema["secrets"].dataType)
-    return (scanned.select("row", "doc_id").join(judged, "row", "left")
-            .select(F.col("doc_id").alias(id_column), F.coalesce("secrets", empty).alias("secrets")))
+    return (scanned.select("row", "doc_id", "text_hash").join(judged, "row", "left")
+            .select(F.col("doc_id").alias(id_column), "text_hash", F.coalesce("secrets", empty).alias("secrets")))
 
 
 def redact_live(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every live-looking secret of ``found`` replaced by ``mark``; all else stays as it is."""
+    """``docs`` with every live-looking secret of ``found`` replaced by ``mark``; all else stays as it is.
+
+    Rows are matched by id and text, so ids may be null or repeated.
+    """
     spans = F.transform(F.filter("secrets", lambda s: s["live"]), lambda s: F.array(s["start"], s["end"]))
-    live = staged(found.select(F.col(id_column).alias("_id"), spans.alias("_spans")).where(F.size("_spans") > 0)
-                  .dropDuplicates(["_id"]), "live")
-    own = docs[id_column] == live["_id"]
+    live = staged(found.select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"), spans.alias("_spans")).where(F.size("_spans") > 0)
+                  .dropDuplicates(["_id", "_hash"]), "live")
+    own = docs[id_column].eqNullSafe(live["_id"]) & (F.xxhash64(docs[text_column]) == live["_hash"])
     hidden = docs.join(live, own).withColumn(text_column, _hidden(mark)(text_column, "_spans")).select(*docs.columns)
     return docs.join(live, own, "left_anti").unionByName(hidden)
 
