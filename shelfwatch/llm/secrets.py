@@ -22,7 +22,8 @@ KINDS = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 12),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
-    "key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----"), 0, 60),
+    # A block ends before the next one begins, so an unfinished one isn't read to the end of the text.
+    "key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?!-----BEGIN ).)+?-----END [A-Z ]*PRIVATE KEY-----", re.S), 0, 60),
 }
 BASE_KINDS = ("assign", "access", "hex")
 # A value that this many owners hold is an example that was copied around.
