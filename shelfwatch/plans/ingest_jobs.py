@@ -11,7 +11,7 @@ from shelfwatch.plans.context import Tables
 from shelfwatch.session import checkpointed, fresh_dir
 from shelfwatch.schemas import PRODUCT_UPDATES
 from shelfwatch.sources import payloads, topics
-from shelfwatch.sources.tables import hashed_id, publish
+from shelfwatch.sources.tables import hashed_id, publish, publish_split
 
 
 def _docs(t: Tables, dedupe: bool = True) -> DataFrame:
@@ -34,21 +34,21 @@ def parse_listings_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def parse_products_run(spark: SparkSession, location: str) -> DataFrame:
-    """Decoded product documents; rejected ones go to a quarantine table."""
-    publish(payloads.rejected_product_pages(Tables(spark, location).raw("product_pages")), fresh_dir(spark, "quarantine/product_pages"))
-    return parse_products_job(spark, location)
+    """Decoded product documents; rejected ones are set aside in a folder of their own."""
+    decoded = payloads.decoded_products(Tables(spark, location).raw("product_pages"))
+    return payloads.accepted_products(publish_split(decoded, fresh_dir(spark, "decoded/product_pages")))
 
 
 def parse_categories_run(spark: SparkSession, location: str) -> DataFrame:
-    """Decoded category trees; rejected responses go to a quarantine table."""
-    publish(payloads.rejected_category_trees(Tables(spark, location).raw("catalog_pages")), fresh_dir(spark, "quarantine/category_trees"))
-    return parse_categories_job(spark, location)
+    """Decoded category trees; rejected responses are set aside in a folder of their own."""
+    decoded = payloads.decoded_trees(Tables(spark, location).raw("catalog_pages"))
+    return payloads.tree_rows(publish_split(decoded, fresh_dir(spark, "decoded/category_trees")))
 
 
 def parse_listings_run(spark: SparkSession, location: str) -> DataFrame:
-    """Decoded category listings; rejected responses go to a quarantine table."""
-    publish(payloads.rejected_listings(Tables(spark, location).raw("catalog_pages")), fresh_dir(spark, "quarantine/listings"))
-    return parse_listings_job(spark, location)
+    """Decoded category listings; rejected responses are set aside in a folder of their own."""
+    decoded = payloads.decoded_listings(Tables(spark, location).raw("catalog_pages"))
+    return payloads.listing_rows(publish_split(decoded, fresh_dir(spark, "decoded/listings")))
 
 
 def extract_products_job(spark: SparkSession, location: str) -> DataFrame:
@@ -155,11 +155,12 @@ def category_sync_job(spark: SparkSession, location: str, output: str | None = N
     """Read fetched category trees, quarantine bad ones, merge the rest into
     the stored categories and write the merged table."""
     t = Tables(spark, location)
-    pages = t.raw("catalog_pages")
-    merged = changes.upsert_categories(t.live("categories"), payloads.parse_categories(pages))
+    decoded = payloads.decoded_trees(t.raw("catalog_pages"))
+    if output:
+        decoded = publish_split(decoded, f"{output}/decoded/category_trees")
+    merged = changes.upsert_categories(t.live("categories"), payloads.tree_rows(decoded))
     if not output:
         return merged
-    publish(payloads.rejected_category_trees(pages), f"{output}/quarantine/category_trees")
     return spark.read.parquet(publish(merged, f"{output}/categories"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.plans.context import Tables
 from shelfwatch.schemas import PRODUCT_UPDATES
@@ -20,9 +21,12 @@ def decode_messages_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def decode_messages_run(spark: SparkSession, location: str) -> DataFrame:
-    """Decoded records of all topics; those that fail go to a quarantine table."""
-    publish(topics.rejected_messages(Tables(spark, location).raw("topic_records")), fresh_dir(spark, "quarantine/topic_records"))
-    return decode_messages_job(spark, location)
+    """Decoded records of all topics, written by status; those that fail keep their raw value."""
+    rows = topics.decode_all(topics.unique_records(Tables(spark, location).raw("topic_records")))
+    raw = F.when(F.col("status") == "rejected", F.col("value"))
+    rows = rows.select(*topics.DECODED_COLUMNS, "key", "timestamp", raw.alias("value"))
+    path = publish(rows, fresh_dir(spark, "decoded/topic_records"), "status")
+    return spark.read.schema(rows.schema).parquet(path).select(*topics.DECODED_COLUMNS)
 
 
 def decode_requests_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -10,20 +10,81 @@ case-sensitively.  A number given for a string field is accepted as its text.
 
 from __future__ import annotations
 
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from shelfwatch.schemas import CATEGORY_TREE_DDL, CORRUPT, LISTING_DDL, PRODUCT_DOC_DDL, STRICT_JSON
 
 TREE_REQUEST = "categories"
 
 
+# Marks the end of a body; made anew by each process, so that no body can hold it.
+_END = f"end_{uuid4().hex}"
+# How a string field may be written: as text, as a number, or as null.
+_TEXT_OR_NUMBER = "^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT|VOID)"
+
+
 def strict_json(body: Column, ddl: str) -> Column:
-    """``body`` as one JSON document of the given schema; null if other text follows it.
+    """``body`` as one JSON object of the given schema, else null.
 
-    Closed in an array with an end mark, exactly two elements must come out."""
-    closed = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"})
-    return F.when(F.size(closed) == 2, F.from_json(body, ddl, STRICT_JSON))
+    The body is parsed once, as the first of two elements of an array; the
+    second marks its end.  So text after the object, and a body that closes the
+    array itself, are both found out.  Spark takes an object or a boolean given
+    for a string field as its text; bodies that may have one are looked at again.
+    """
+    if ddl.startswith("map"):
+        kind, texts, lists, typed = ddl, [], [], F.lit(True)
+    else:
+        fields = StructType.fromDDL(ddl)
+        kind, texts = f"STRUCT<{ddl}, {_END} INT>", _string_fields(fields)
+        lists = [f.name for f in fields if f.dataType == ArrayType(StringType())]
+        typed = _has_types(F.from_json(body, _as_variants(fields), STRICT_JSON), fields)
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), body, F.lit(f',{{"{_END}":0}}]}}'))
+    parsed = F.from_json(wrapped, f"{_END} ARRAY<{kind}>, {CORRUPT} STRING", STRICT_JSON)
+    doubtful = body.rlike(rf'"(?:{"|".join(texts)})"\s*:\s*[^\s"0-9n-]') if texts else F.lit(False)
+
+    def whole(doc: Column) -> Column:
+        parts = doc[_END]
+        found = F.get(parts, 0)
+        odd_items = [F.coalesce(F.exists(found[name], lambda item: item.rlike(r"^([\[{]|true$|false$)")), F.lit(False)) for name in lists]
+        sure = ~reduce(Column.__or__, odd_items, doubtful)
+        return F.when(doc[CORRUPT].isNull() & (F.size(parts) == 2) & F.get(parts, 1)[_END].isNotNull() & (sure | typed), found)
+
+    # A lambda's argument is evaluated once, however often it is used.
+    return F.get(F.transform(F.array(parsed), whole), 0)
+
+
+def _string_fields(kind: DataType) -> list[str]:
+    """Names of all string fields, at any depth."""
+    if isinstance(kind, ArrayType):
+        return _string_fields(kind.elementType)
+    found = set()
+    for field in kind.fields if isinstance(kind, StructType) else []:
+        if field.name != CORRUPT:
+            found |= {field.name} if isinstance(field.dataType, StringType) else set(_string_fields(field.dataType))
+    return sorted(found)
+
+
+def _as_variants(kind: DataType) -> DataType:
+    """The schema with variants for strings, which keep the type they were written in."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, f.dataType if f.name == CORRUPT else _as_variants(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_variants(kind.elementType))
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _has_types(value: Column, kind: DataType) -> Column:
+    """Whether all strings of ``value``, parsed with variants, were written as text or numbers."""
+    if isinstance(kind, StructType):
+        return reduce(Column.__and__, [_has_types(value[f.name], f.dataType) for f in kind.fields if f.name != CORRUPT])
+    if isinstance(kind, ArrayType):
+        return value.isNull() | F.forall(value, lambda item: _has_types(item, kind.elementType))
+    return value.isNull() | F.schema_of_variant(value).rlike(_TEXT_OR_NUMBER) if isinstance(kind, StringType) else F.lit(True)
 
 
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -113,65 +174,85 @@ def product_documents(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     return docs.dropDuplicates(["seq"]) if dedupe else docs
 
 
-def rejected_product_pages(pages: DataFrame) -> DataFrame:
-    """Quarantine: rejected fetches with ``seq``, raw body and a reason."""
-    return (_decode_products(pages).where(F.col("reason").isNotNull())
-            .select("seq", "fetched_at", "request_id", "body", "reason").dropDuplicates(["seq"]))
+def _raw_if_rejected(decoded: DataFrame) -> DataFrame:
+    """Each fetch once; only rejected ones keep their raw body."""
+    return decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).dropDuplicates(["seq"])
+
+
+def decoded_products(pages: DataFrame) -> DataFrame:
+    """One summary row per product fetch; rejected ones have a ``reason`` and their raw ``body`` instead."""
+    d, size = F.col("_doc"), lambda items: F.coalesce(F.size(F.col("_doc")[items]), F.lit(0))
+    return _raw_if_rejected(_decode_products(pages)).select(
+        "seq", "fetched_at", "request_id", "body", "reason", d["id"].alias("external_id"), _s(d["name"]).alias("name"),
+        _s(d["categoryId"]).alias("category_external_id"), _b(d["isInStock"]).alias("is_in_stock"),
+        size("variants").alias("variant_count"), size("images").alias("image_count"), size("attributes").alias("attribute_count"))
+
+
+def accepted_products(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNull()).select(
+        "seq", "fetched_at", "external_id", "name", "category_external_id", "is_in_stock", "variant_count", "image_count", "attribute_count")
 
 
 def parse_products(pages: DataFrame) -> DataFrame:
     """One summary row per accepted product fetch."""
-    return product_documents(pages).select(
-        "seq", "fetched_at", "external_id", "name", "category_external_id", "is_in_stock",
-        F.size("variants").alias("variant_count"), F.size("images").alias("image_count"),
-        F.size("attributes").alias("attribute_count"))
+    return accepted_products(decoded_products(pages))
 
 
-def _decode_tree(pages: DataFrame) -> DataFrame:
-    trees = pages.where(F.col("request_id") == TREE_REQUEST)
-    return (with_parsed(trees, "_doc", strict_json(F.col("body"), CATEGORY_TREE_DDL))
-            .withColumn("reason", _rejection(F.col("body"), F.col("_doc"))))
+def decoded_trees(catalog_pages: DataFrame) -> DataFrame:
+    """One row per category-tree response with its ``elements``, or a ``reason`` and the raw ``body``."""
+    trees = with_parsed(catalog_pages.where(F.col("request_id") == TREE_REQUEST), "_doc", strict_json(F.col("body"), CATEGORY_TREE_DDL))
+    return _raw_if_rejected(trees.withColumn("reason", _rejection(F.col("body"), F.col("_doc")))).select(
+        "seq", "fetched_at", "request_id", "body", "reason", F.col("_doc.categories").alias("elements"))
 
 
-def parse_categories(catalog_pages: DataFrame) -> DataFrame:
-    """One row per element of each accepted category-tree response."""
-    decoded = _decode_tree(catalog_pages).where(F.col("reason").isNull())
-    rows = decoded.select("seq", "fetched_at", F.posexplode(F.coalesce(F.col("_doc")["categories"], F.array()))
-                          .alias("position", "c"))
+def tree_rows(decoded: DataFrame) -> DataFrame:
+    """One row per element of each accepted tree."""
     c = F.col("c")
-    return rows.select(
+    return decoded.where(F.col("reason").isNull()).select("seq", "fetched_at", F.posexplode("elements").alias("position", "c")).select(
         "seq", "fetched_at", F.col("position").cast("int").alias("position"),
         c["id"].cast("string").alias("external_id"), c["name"].alias("name"),
-        c["parentId"].cast("string").alias("parent_external_id"), c["level"].alias("level"),
-        F.lit(True).alias("is_active"),
-    ).dropDuplicates(["seq", "position"])
+        c["parentId"].cast("string").alias("parent_external_id"), c["level"].alias("level"), F.lit(True).alias("is_active"))
 
 
-def rejected_category_trees(catalog_pages: DataFrame) -> DataFrame:
-    return (_decode_tree(catalog_pages).where(F.col("reason").isNotNull())
-            .select("seq", "fetched_at", "request_id", "body", "reason").dropDuplicates(["seq"]))
+def parse_categories(catalog_pages: DataFrame) -> DataFrame:
+    """One row per element of each accepted category-tree response."""
+    return tree_rows(decoded_trees(catalog_pages))
+
 
+def decoded_listings(catalog_pages: DataFrame) -> DataFrame:
+    """One row per category listing with its ``elements``, or a ``reason`` and the raw ``body``."""
+    listings = with_parsed(catalog_pages.where(F.col("request_id") != TREE_REQUEST), "_doc", strict_json(F.col("body"), LISTING_DDL))
+    return _raw_if_rejected(listings.withColumn("reason", _rejection(F.col("body"), F.col("_doc")))).select(
+        "seq", "fetched_at", "request_id", "body", "reason", F.col("_doc.products").alias("elements"))
 
-def _decode_listings(pages: DataFrame) -> DataFrame:
-    listings = pages.where(F.col("request_id") != TREE_REQUEST)
-    return (with_parsed(listings, "_doc", strict_json(F.col("body"), LISTING_DDL))
-            .withColumn("reason", _rejection(F.col("body"), F.col("_doc"))))
+
+def listing_rows(decoded: DataFrame) -> DataFrame:
+    """One row per listed product id of each accepted listing."""
+    return decoded.where(F.col("reason").isNull()).select(
+        "seq", "fetched_at", F.col("request_id").alias("category_external_id"), F.posexplode("elements").alias("position", "p")).select(
+        "seq", "fetched_at", "category_external_id", F.col("position").cast("int").alias("position"), _s(F.col("p")["id"]).alias("product_external_id"))
 
 
 def parse_listings(catalog_pages: DataFrame) -> DataFrame:
     """One row per listed product id of each accepted category listing."""
-    decoded = _decode_listings(catalog_pages).where(F.col("reason").isNull())
-    rows = decoded.select("seq", "fetched_at", F.col("request_id").alias("category_external_id"),
-                          F.posexplode(F.coalesce(F.col("_doc")["products"], F.array())).alias("position", "p"))
-    return rows.select(
-        "seq", "fetched_at", "category_external_id", F.col("position").cast("int").alias("position"),
-        _s(F.col("p")["id"]).alias("product_external_id"),
-    ).dropDuplicates(["seq", "position"])
+    return listing_rows(decoded_listings(catalog_pages))
+
+
+def rejected(decoded: DataFrame) -> DataFrame:
+    """Quarantine: rejected responses with ``seq``, raw body and a reason."""
+    return decoded.where(F.col("reason").isNotNull()).select("seq", "fetched_at", "request_id", "body", "reason")
+
+
+def rejected_product_pages(pages: DataFrame) -> DataFrame:
+    return rejected(decoded_products(pages))
+
+
+def rejected_category_trees(catalog_pages: DataFrame) -> DataFrame:
+    return rejected(decoded_trees(catalog_pages))
 
 
 def rejected_listings(catalog_pages: DataFrame) -> DataFrame:
-    return (_decode_listings(catalog_pages).where(F.col("reason").isNotNull())
-            .select("seq", "fetched_at", "request_id", "body", "reason").dropDuplicates(["seq"]))
+    return rejected(decoded_listings(catalog_pages))
 
 
 def listed_ids(catalog_pages: DataFrame) -> DataFrame:

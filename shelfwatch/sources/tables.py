@@ -116,6 +116,14 @@ def publish(df: DataFrame, root: str, *split_by: str) -> str:
     return path
 
 
+def publish_split(decoded: DataFrame, root: str) -> DataFrame:
+    """Write decoded rows as the next version under ``root``, the rejected ones
+    (those with a ``reason``) in a folder of their own, and return the accepted ones.
+    So a quarantine costs no second pass over the input."""
+    rows = decoded.withColumn("accepted", F.col("reason").isNull())
+    return decoded.sparkSession.read.schema(rows.schema).parquet(publish(rows, root, "accepted")).where("accepted").drop("accepted")
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest complete version under ``root``, or None."""
     fs, hpath = _fs(spark, root)

@@ -52,6 +52,22 @@ def test_acceptance_rules(spark):
     assert rejected[6] == "null_body" and rejected[5] == "empty_id"
 
 
+def test_bodies_are_one_object_with_strings_where_strings_belong(spark):
+    # Made-up bodies: each has an object, a boolean or an array in a string field, or more than one object.
+    bad = [_doc(name={"a": 1}), _doc(id=True), _doc(url=["x"]), _doc(relatedProductIds=[{"id": "x"}]), _doc(brandName=False),
+           _doc(variants=[{"id": "v", "attributes": [{"name": "n", "value": {}}]}]), _doc() + " {}", _doc() + "," + _doc(),
+           _doc() + '],"x":[' + _doc(), "[" + _doc() + "]", "", "7", '"text"', _doc() + "]}"]
+    good = [_doc(name="{}", url="true"), _doc(name=None), _doc(extra={"name": {"id": True}}), _doc(description='"name": {"id": true}'),
+            _doc(relatedProductIds=["true", 7, "{}"]), _doc(name=1.5), " " + _doc() + "\n"]
+    accepted = {r.seq: r for r in payloads.parse_products(_pages(spark, bad + good)).collect()}
+    assert sorted(accepted) == list(range(len(bad) + 1, len(bad) + len(good) + 1))
+    assert [accepted[len(bad) + k].name for k in (1, 2, 6)] == ["{}", "", "1.5"]
+    listings = [{"products": [{"id": True}]}, {"products": [{"id": {"a": 1}}]}, {"products": [{"id": "a"}]}]
+    rows = [(k, T0, "u", "40001", json.dumps(body)) for k, body in enumerate(listings)]
+    pages = spark.createDataFrame(rows, "seq bigint, fetched_at timestamp, request_url string, request_id string, body string")
+    assert [r.seq for r in payloads.parse_listings(pages).collect()] == [2]
+
+
 def test_copies_of_a_fetch_count_once(spark):
     pages = _pages(spark, [_doc()]).unionByName(_pages(spark, [_doc()]))
     assert payloads.parse_products(pages).count() == 1

@@ -101,5 +101,5 @@ def test_cooldown_stream_fires_in_arrival_order(spark, sf001):
             want |= {(c.offset, c.source, c.source_id, c.user_id, c.product_id, c.history_id, c.t)
                      for c in update if (c.source, c.source_id) == first}
             stamp = t
-    got = {tuple(r) for r in alert_streams.cooldown_stream(spark, sink).collect()}
+    got = {tuple(r) for r in alert_streams.cooldown_stream(spark, sink).drop("partition").collect()}
     assert want and got == want
