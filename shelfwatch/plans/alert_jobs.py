@@ -3,15 +3,16 @@ from product updates to fired price-drop messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import alerts, changes
+from shelfwatch.functions.expressions import price_drop_text
+from shelfwatch.operators import alerts, changes, firing, notifications
 from shelfwatch.plans.context import Tables
 from shelfwatch.session import checkpointed, fresh_dir
 from shelfwatch.sources import payloads, requests, topics
-from shelfwatch.sources.tables import hashed_id, publish
-from shelfwatch.schemas import USER_NOTIFICATIONS
+from shelfwatch.sources.tables import hashed_id, publish, publish_split
+from shelfwatch.schemas import PRODUCT_UPDATES, USER_NOTIFICATIONS
 
 
 def default_alerts_job(spark: SparkSession, location: str) -> DataFrame:
@@ -150,185 +151,128 @@ def price_drop_events_run(spark: SparkSession, location: str) -> DataFrame:
     return price_drop_events_job(spark, location, fresh_dir(spark, "price_drop_events"))
 
 
-DAY_MICROS = 86_400_000_000
+def deletions(t: Tables) -> DataFrame:
+    return requests.alert_delete_requests(t.raw("api_requests"))
 
 
-def alert_lifetimes(all_alert_rows: DataFrame, deletes: DataFrame) -> DataFrame:
-    """When each alert exists: from its request's time (always, for a
-    favorite's default alert) until the delete request that removed it.
+def numbered_updates(t: Tables) -> DataFrame:
+    """Product updates that run by time, then by the offset and partition of their record."""
+    return resolved_updates(t).where("t is not null").select(
+        "product_id", "t", F.col("offset").alias("number"), F.col("partition").cast("string").alias("name"))
 
-    Per (user, product) the alerts form a queue in alert order (which is their
-    creation order) and each delete removes the head if there is one.  With
-    creations as +1 and deletes as -1 in time order, a delete finds the queue
-    empty exactly when the running sum reaches a new low below zero, so the
-    m-th successful delete removes the m-th alert.
 
-    The running sums are split by (pair, day): sums and minima inside a day
-    come from running windows over that day, and what earlier days contribute
-    comes from a small per-pair table of days, so no pair is walked in one
-    task.
-    """
-    keys = ["user_id", "product_id"]
-    created = all_alert_rows.select(
-        *keys, F.when(F.col("alert_kind") == 0, F.lit(None).cast("bigint")).otherwise(F.col("alert_k1")).alias("_tm"),
-        F.col("alert_kind").alias("_kind"), F.col("alert_k1").alias("_k1"), F.col("alert_k2").alias("_k2"),
-        F.lit(1).alias("_delta"), F.col("source_id").alias("_sid"))
-    removed = deletes.select(
-        *keys, F.unix_micros("received_at").alias("_tm"), F.lit(2).alias("_kind"), F.lit(0).cast("bigint").alias("_k1"),
-        F.col("request_id").alias("_k2"), F.lit(-1).alias("_delta"), F.lit(None).cast("string").alias("_sid"))
-    day = F.coalesce(F.floor(F.col("_tm") / F.lit(DAY_MICROS)), F.lit(-(1 << 40)).cast("bigint"))
-    events = created.unionByName(removed).withColumn("_day", day)
-    order = [F.col("_tm").asc_nulls_first(), "_kind", "_k1", "_k2"]
-    in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
-    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_delete = F.when(F.col("_delta") < 0, 1).otherwise(0)
-    events = events.select(
-        "*", F.sum("_delta").over(running).alias("_s"), F.sum(is_delete).over(running).alias("_dels"),
-        F.sum(1 - is_delete).over(running).alias("_made"), F.row_number().over(in_day).alias("_n"))
-    events = events.withColumn("_m", F.min("_s").over(running))
-    # What earlier days contribute: their total, their lowest running sum, their counts.
-    days = events.groupBy(*keys, "_day").agg(F.sum("_delta").alias("_tot"), F.min("_s").alias("_low"),
-                                             F.sum(is_delete).alias("_tdels"), F.sum(1 - is_delete).alias("_tmade"))
-    prior = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*keys, "_day", "_low", F.coalesce(F.sum("_tot").over(prior), F.lit(0)).alias("_bsum"),
-                       F.coalesce(F.sum("_tdels").over(prior), F.lit(0)).alias("_bdels"),
-                       F.coalesce(F.sum("_tmade").over(prior), F.lit(0)).alias("_bmade"))
-    days = days.select("*", F.min(F.col("_bsum") + F.col("_low")).over(prior).alias("_bmin"))
-    events = events.join(days.drop("_low"), [*keys, "_day"])
-    low_before = F.least(F.lit(0), F.coalesce(F.col("_bmin"), F.lit(0)))
-    events = events.select("*", (-F.least(low_before, F.col("_bsum") + F.col("_m"))).alias("_failed"))
-    events = events.select("*", F.when(F.col("_n") == 1, -low_before)
-                           .otherwise(F.lag("_failed").over(in_day)).alias("_failed_before"))
-    ok_deletes = events.where((F.col("_delta") < 0) & (F.col("_failed") == F.col("_failed_before"))).select(
-        *keys, (F.col("_bdels") + F.col("_dels") - F.col("_failed")).alias("_nth"), F.col("_tm").alias("_until"))
-    alerts_nth = events.where(F.col("_delta") > 0).select(*keys, (F.col("_bmade") + F.col("_made")).alias("_nth"),
-                                                          "_sid")
-    ends = alerts_nth.join(ok_deletes, [*keys, "_nth"]).select(*keys, F.col("_sid").alias("source_id"), "_until")
-    out = all_alert_rows.join(ends, [*keys, "source_id"], "left")
-    return out.select("*", F.when(F.col("alert_kind") == 1, F.col("alert_k1")).alias("_from"))
+def _messages(fired: DataFrame, t: Tables) -> DataFrame:
+    """Price-drop messages of fired changes, named by the record of their update."""
+    fired = fired.select("product_id", "user_id", F.col("number").alias("offset"), F.col("name").cast("int").alias("partition"),
+                         F.col("t").alias("fired_at"), "change.*")
+    return alerts.change_messages(fired, t.all("products"))
 
 
 def alert_flow_job(spark: SparkSession, location: str) -> DataFrame:
-    """From product updates to price-drop messages with alerts created and
-    deleted over time: an update at time t sees the alerts that exist at t."""
+    """From product updates to price-drop messages, with alerts that are created
+    and deleted over time.  Every update sees its product's newest changes of today."""
     t = Tables(spark, location)
-    deletes = requests.alert_delete_requests(t.raw("api_requests"))
-    timed = alert_lifetimes(all_alerts(t), deletes)
-    per_product = alerts.product_matches(_recent(t), timed, t.live("variants"))
-    # An alert's matching changes, ten at most, travel as one row.
-    per_alert = per_product.groupBy(*alerts.USER_PRODUCT, *alerts.ORDER_COLUMNS, "source", "source_id", "_from", "_until").agg(
-        F.sort_array(F.collect_list("history_id")).alias("history_ids"))
-    matches = resolved_updates(t).where("t is not null").join(per_alert, "product_id")
-    tm = F.unix_micros("t")
-    alive = (F.col("_from").isNull() | (F.col("_from") <= tm)) & (F.col("_until").isNull() | (tm < F.col("_until")))
-    fired = alerts.fire(alerts.first_alert(matches.where(alive), alerts.USER_PRODUCT))
-    return alerts.price_drop_events(fired, t.live("price_histories"), t.all("products"))
-
-
-def ingested_price_history(t: Tables) -> DataFrame:
-    """Stored live price changes plus those that replaying the crawls adds.
-
-    Replayed rows take the ids the catalog merge gives: the stored product and
-    variant ids, else the ids derived from the external ids.  Products whose
-    external id belongs to a soft-deleted product are left out, as the merge
-    leaves them out.
+    variants = t.live("variants").select(F.col("id").alias("variant_id"), F.lit(True).alias("exists"))
+    recent = _recent(t).join(variants, "variant_id", "left").withColumn("exists", F.col("exists").isNotNull())
+    recent = recent.groupBy("product_id").agg(F.collect_list(F.struct(
+        "history_id", "variant_id", "previous_price", "new_price", "change_percent", "exists")).alias("recent"))
+    updates = numbered_updates(t).join(recent, "product_id")
+    return _messages(firing.fired_changes(updates, all_alerts(t), deletions(t)), t)
+
+
+def price_changes_in_order(t: Tables, history: DataFrame) -> DataFrame:
+    """Stored price changes and those that crawls found, with their ``place`` among a product's changes.
+
+    ``history`` has the rows of ``change_history``.  At equal times stored changes
+    come first, by id; then crawled ones, by fetch and place in the document.
+    A stored change exists while its variant is live, a crawled one always does.
+    Changes without a time, and those of products that are not live, have no place.
     """
+    variants = t.live("variants").select(F.col("id").alias("variant_id"), F.col("external_id").alias("variant_external_id"))
+    whole = lambda c: F.col(c).cast("long") if isinstance(c, str) else F.lit(c).cast("long")
+
+    def place(time: str, crawled: int, number: str, at) -> Column:
+        return F.struct(F.unix_micros(time).alias("time"), F.lit(crawled).alias("crawled"), whole(number).alias("number"), whole(at).alias("at")).alias("place")
+
+    def change(history_id, change_seq, variant_id, previous: str, new: str, percent: str, exists: Column) -> Column:
+        return F.struct(whole(history_id).alias("history_id"), whole(change_seq).alias("change_seq"), whole(variant_id).alias("variant_id"),
+                        "variant_external_id", F.col(previous).alias("previous_price"), F.col(new).alias("new_price"),
+                        F.col(percent).alias("change_percent"), exists.alias("exists")).alias("change")
+
+    stored = t.live("price_histories").where("created_at is not null").join(variants, "variant_id", "left").select(
+        "product_id", place("created_at", 0, "id", 0),
+        change("id", None, "variant_id", "previous_price", "new_price", "change_percent", F.col("variant_external_id").isNotNull()))
+    products = t.live("products").select(F.col("id").alias("product_id"), F.col("external_id").alias("product_external_id"))
+    crawled = history.where("kind = 'price'").join(products, "product_external_id").select(
+        "product_id", place("fetched_at", 1, "seq", "place"), change(None, "seq", None, "previous_value", "new_value", "change", F.lit(True)))
+    return stored.unionByName(crawled)
+
+
+def alert_replay_job(spark: SparkSession, location: str) -> DataFrame:
+    """Replay alert firing over the ingested history: each update sees the
+    product's ten newest changes, and the alerts, as of its own time.
+
+    Changes and new variants that only crawls found take the ids that the catalog merge gives them."""
+    t = Tables(spark, location)
     # Copies of a fetch are dropped inside the change walk; no separate shuffle.
     docs = payloads.product_documents(t.raw("product_pages"), dedupe=False).select(
         "seq", "fetched_at", "external_id", "installment_count", "variants")
     stored = changes.stored_pairs(t.live("products"), t.live("variants"))
-    replayed = changes.change_history(docs, stored).where(F.col("kind") == "price")
-    products = t.all("products").select(F.col("external_id").alias("product_external_id"),
-                                        F.col("id").alias("_pid"), F.col("deleted_at").alias("_pdel"))
-    pair_ids = stored.select("product_external_id", "variant_external_id", F.col("variant_id").alias("_vid"))
-    resolved = (replayed.join(products, "product_external_id", "left").where(F.col("_pdel").isNull())
-                .join(pair_ids, ["product_external_id", "variant_external_id"], "left"))
-    new_rows = resolved.select(
-        hashed_id("price_change", "seq", "product_external_id", "variant_external_id").alias("id"),
-        F.col("fetched_at").alias("created_at"),
-        F.coalesce("_pid", hashed_id("product", "product_external_id")).alias("product_id"),
-        F.coalesce("_vid", hashed_id("variant", "product_external_id", "variant_external_id")).alias("variant_id"),
-        F.col("previous_value").alias("previous_price"), F.col("new_value").alias("new_price"),
-        F.col("change").alias("change_percent"), F.lit(True).alias("crawled"))
-    old_rows = t.live("price_histories").select("id", "created_at", "product_id", "variant_id", "previous_price",
-                                                "new_price", "change_percent", F.lit(False).alias("crawled"))
-    return old_rows.unionByName(new_rows)
-
-
-def newest_as_of_updates(history: DataFrame, updates: DataFrame, n: int = alerts.RECENT_CHANGES) -> DataFrame:
-    """Each update's product's ``n`` newest changes as of the update time
-    (changes at the same time count; ties: higher id first).
-
-    A join on ``created_at <= t`` would grow with the square of a product's
-    history, and one window over a product's whole history would put a busy
-    product in one task.  The work is split by (product, day) instead:
-
-    * within a day, each change carries the ``n`` newest changes of that day
-      up to it (a bounded frame), and each update takes the array of the
-      latest change before it (a running frame);
-    * across days, the ``n`` newest changes before a day come from at most
-      ``n`` earlier days that have changes, so they are read off a small
-      per-product table of days.
+    # An update comes after all changes of its time.
+    place = F.struct(F.unix_micros("t").alias("time"), F.lit(2).alias("crawled"), F.lit(0).cast("long").alias("number"), F.lit(0).cast("long").alias("at"))
+    updates = firing.newest_as_of(price_changes_in_order(t, changes.change_history(docs, stored)), numbered_updates(t).withColumn("place", place))
+    fired = firing.fired_changes(updates.drop("place"), all_alerts(t), deletions(t))
+    ids = stored.select("product_id", "variant_external_id", F.col("variant_id").alias("_stored"))
+    names = t.live("products").select(F.col("id").alias("product_id"), F.col("external_id").alias("product_external_id"))
+    found = fired.withColumn("variant_external_id", F.col("change.variant_external_id")).join(ids, ["product_id", "variant_external_id"], "left").join(names, "product_id")
+    pair = ["product_external_id", "variant_external_id"]
+    change = F.col("change").withField("variant_id", F.coalesce("change.variant_id", "_stored", hashed_id("variant", *pair))).withField(
+        "history_id", F.coalesce("change.history_id", hashed_id("price_change", "change.change_seq", *pair)))
+    return _messages(found.withColumn("change", change), t)
+
+
+def crawl_to_inbox_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The whole monitor over a crawl: fetched product documents in, notifications out.
+
+    Every accepted fetch of a stored product is one update.  It sees the ten
+    newest price changes up to its own, and the alerts that exist at its time.
+    With ``output``, all results are written there: decoded documents with the
+    rejected ones in a folder of their own, the merged products and variants,
+    the changes, one update message per saved document, and the new unread
+    notifications, which readers of the inbox take together with the stored ones.
     """
-    keys = ["product_id"]
-    change = F.struct(F.col("created_at"), F.col("id").alias("history_id"), "variant_id", "previous_price",
-                      "new_price", "change_percent")
-    # A change without a time counts as the oldest, in a day before all others.
-    day = F.coalesce(F.floor(F.unix_micros("created_at") / F.lit(DAY_MICROS)), F.lit(-(1 << 40)).cast("bigint"))
-    hist = history.select(*keys, "created_at", "id", day.alias("_day"), change.alias("_c"))
-    upd = updates.select(*keys, F.struct(*alerts.UPDATE).alias("update"), "t", F.floor(F.unix_micros("t") / F.lit(DAY_MICROS)).alias("_day"))
-
-    def newest(arr):
-        return F.slice(F.reverse(F.array_sort(arr)), 1, n)
-
-    # Within a day: rolling n newest changes up to each change.
-    in_day = Window.partitionBy(*keys, "_day").orderBy("created_at", "id")
-    rolled = hist.select(*keys, "_day", "created_at", "id",
-                         F.collect_list("_c").over(in_day.rowsBetween(-(n - 1), 0)).alias("_arr"))
-    # Per day: its n newest changes; per product, the n newest before each day.
-    last_of_day = hist.select("*", F.row_number().over(
-        Window.partitionBy(*keys, "_day").orderBy(F.col("created_at").desc(), F.col("id").desc())).alias("_r"))
-    days = last_of_day.where(F.col("_r") <= n).groupBy(*keys, "_day").agg(F.collect_list("_c").alias("_day_arr"))
-    through = days.select(*keys, "_day", newest(F.flatten(F.collect_list("_day_arr").over(
-        Window.partitionBy(*keys).orderBy("_day").rowsBetween(-(n - 1), 0)))).alias("_through"))
-    asked = upd.select(*keys, "_day").distinct()
-    probe = asked.select(*keys, "_day", F.lit(0).alias("_k"), F.lit(None).cast(through.schema["_through"].dataType)
-                         .alias("_through"))
-    known = through.select(*keys, "_day", F.lit(1).alias("_k"), "_through")
-    before = Window.partitionBy(*keys).orderBy("_day", "_k").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (probe.unionByName(known).select(*keys, "_day", "_k", F.last("_through", ignorenulls=True)
-                                             .over(before).alias("_carry"))
-             .where(F.col("_k") == 0).drop("_k"))
-    # Updates take the rolling array of the latest change of their day before them.
-    merged = rolled.select(*keys, "_day", F.col("created_at").alias("_t"), F.lit(0).alias("_k"),
-                           F.col("id").alias("_o"), "_arr", F.lit(None).cast(upd.schema["update"].dataType).alias("update"))
-    merged = merged.unionByName(upd.select(*keys, "_day", F.col("t").alias("_t"), F.lit(1).alias("_k"),
-                                           F.lit(0).alias("_o"),
-                                           F.lit(None).cast(rolled.schema["_arr"].dataType).alias("_arr"), "update"))
-    running = Window.partitionBy(*keys, "_day").orderBy("_t", "_k", "_o").rowsBetween(Window.unboundedPreceding, 0)
-    per_update = merged.select(*keys, "_day", "_k", "_t", "update",
-                               F.last("_arr", ignorenulls=True).over(running).alias("_within")).where(F.col("_k") == 1)
-    joined = per_update.join(carry, [*keys, "_day"], "left")
-    combined = newest(F.concat(F.coalesce("_within", F.array()), F.coalesce("_carry", F.array())))
-    ranked = joined.select(*keys, "_t", "update", F.posexplode(combined).alias("_pos", "c"))
-    return ranked.select("update.*", F.col("_t").alias("t"), *keys, F.col("c.history_id").alias("history_id"),
-                         (F.col("_pos") + 1).cast("int").alias("rank"), "c.variant_id", "c.previous_price",
-                         "c.new_price", "c.change_percent", "c.created_at")
-
-
-def alert_replay_job(spark: SparkSession, location: str) -> DataFrame:
-    """Replay alert firing over the ingested history: each update sees the
-    product's ten newest changes as of its own time, not as of today."""
     t = Tables(spark, location)
-    history = checkpointed(ingested_price_history(t))
-    updates = resolved_updates(t).where(F.col("t").isNotNull())
-    # A change counts while its variant exists: stored ones that are live, and all that crawls found.
-    variants = t.live("variants").select(F.col("id").alias("variant_id")).unionByName(history.where("crawled").select("variant_id"))
-    recent = newest_as_of_updates(history, updates).join(variants, "variant_id", "left_semi")
-    # An update's changes, ten at most, meet the product's alerts as one row.
-    recent = recent.groupBy("product_id", *alerts.UPDATE, "t").agg(F.sort_array(F.collect_list(F.struct("history_id", "change_percent"))).alias("_changes"))
-    steep = F.filter("_changes", lambda c: c["change_percent"] <= -F.col("discount_percent"))
-    matches = recent.join(remaining_alerts(t), "product_id").withColumn("history_ids", F.transform(steep, lambda c: c["history_id"]))
-    fired = alerts.fire(alerts.first_alert(matches.where(F.size("history_ids") > 0), alerts.USER_PRODUCT))
-    changed = history.select(F.col("id"), "variant_id", "previous_price", "new_price", "change_percent")
-    return alerts.price_drop_events(fired, changed, t.all("products"))
+    decoded = payloads.decoded_documents(t.raw("product_pages"))
+    decoded = publish_split(decoded, f"{output}/decoded") if output else checkpointed(decoded)
+    docs = payloads.accepted_documents(decoded)
+    stored = changes.stored_pairs(t.live("products"), t.live("variants"))
+    history = changes.change_history(docs, stored)
+    if output:
+        publish(changes.upsert_products(t.all("products"), docs), f"{output}/products")
+        publish(changes.upsert_variants(stored, docs), f"{output}/variants")
+        history = spark.read.schema(history.schema).parquet(publish(history, f"{output}/histories", "kind"))
+        deleted = t.all("products").where("deleted_at is not null").select("external_id")
+        saved = docs.join(deleted, "external_id", "left_anti")
+        topics.write_topic(changes.product_update_value(changes.product_update_events(saved)), PRODUCT_UPDATES, path=f"{output}/{PRODUCT_UPDATES}")
+    products = t.live("products").select(F.col("id").alias("product_id"), "external_id")
+    last = F.lit((1 << 63) - 1)
+    updates = docs.join(products, "external_id").select(
+        "product_id", F.col("fetched_at").alias("t"), F.col("seq").alias("number"), F.lit("").alias("name"), F.col("name").alias("product_name"),
+        F.struct(F.unix_micros("fetched_at").alias("time"), F.lit(1).alias("crawled"), F.col("seq").alias("number"), last.alias("at")).alias("place"))
+    updates = firing.newest_as_of(price_changes_in_order(t, history), updates)
+    fired = firing.fired_changes(updates.drop("place"), all_alerts(t), deletions(t))
+    zero = lambda c: F.coalesce(c, F.lit(0.0))
+    text = price_drop_text("product_name", zero(F.col("change.new_price")), zero(F.col("change.previous_price")), zero(-F.col("change.change_percent")))
+    rows = fired.select(
+        F.col("number").alias("seq"), "user_id", "product_id", "change.variant_external_id", "change.history_id", "change.change_seq",
+        text.alias("message"), F.col("t").alias("delivered_at"))
+    rows = notifications.connected(rows, t.raw("connections")).withColumnRenamed("connected", "delivered_live")
+    if output:
+        made = hashed_id("crawl_notification", "seq", "user_id", "variant_external_id", "history_id", "change_seq")
+        inbox = rows.select(made.alias("id"), F.lit(False).alias("is_read"), "*")
+        return spark.read.schema(inbox.schema).parquet(publish(inbox, f"{output}/notifications")).select(*rows.columns)
+    return rows
+
+
+def crawl_to_inbox_run(spark: SparkSession, location: str) -> DataFrame:
+    return crawl_to_inbox_job(spark, location, fresh_dir(spark, "crawl_to_inbox"))

@@ -106,7 +106,7 @@ def change_history_job(spark: SparkSession, location: str) -> DataFrame:
     replay window rather than by a separate shuffle."""
     t = Tables(spark, location)
     docs = payloads.product_documents(t.raw("product_pages"), dedupe=False)
-    return changes.change_history(docs, _stored(t))
+    return changes.change_history(docs, _stored(t)).drop("place")
 
 
 def upsert_products_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -125,6 +125,11 @@ def _decode_products(pages: DataFrame) -> DataFrame:
     return with_parsed(pages, "_doc", strict_json(F.col("body"), PRODUCT_DOC_DDL)).withColumn("reason", reason)
 
 
+def decoded_documents(pages: DataFrame) -> DataFrame:
+    """Each fetch once, decoded; rejected ones have a ``reason`` and keep their raw ``body``."""
+    return _raw_if_rejected(_decode_products(pages))
+
+
 def product_documents(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Accepted product documents, one row per fetch, fields zero-valued.
 
@@ -132,8 +137,14 @@ def product_documents(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     caller does not select out of the de-duplicating aggregate, so only the
     needed fields are shuffled.
     """
+    docs = accepted_documents(_decode_products(pages))
+    return docs.dropDuplicates(["seq"]) if dedupe else docs
+
+
+def accepted_documents(decoded: DataFrame) -> DataFrame:
+    """The accepted ones of decoded product documents, fields zero-valued."""
     d = F.col("_doc")
-    docs = _decode_products(pages).where(F.col("reason").isNull()).select(
+    return decoded.where(F.col("reason").isNull()).select(
         "seq", "fetched_at", "request_id",
         d["id"].alias("external_id"),
         _s(d["name"]).alias("name"),
@@ -171,7 +182,6 @@ def product_documents(pages: DataFrame, dedupe: bool = True) -> DataFrame:
         _attrs(d["attributes"]).alias("attributes"),
         F.coalesce(d["relatedProductIds"], F.array().cast("array<string>")).alias("related_product_ids"),
     )
-    return docs.dropDuplicates(["seq"]) if dedupe else docs
 
 
 def _raw_if_rejected(decoded: DataFrame) -> DataFrame:

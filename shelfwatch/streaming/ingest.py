@@ -73,7 +73,7 @@ def product_ingest(spark: SparkSession, location: str, work: str | None = None,
                     .where(F.col("version") < out).select("seq"))
             docs = docs.join(seen, "seq", "left_anti")
         docs = docs.cache()
-        changes.change_history(docs, pairs).write.mode("overwrite").parquet(version_path(f"{work}/history", out))
+        changes.change_history(docs, pairs).drop("place").write.mode("overwrite").parquet(version_path(f"{work}/history", out))
         merged_products = changes.upsert_products(products, docs)
         related = related_rows(docs, t.all("brands"), t.all("sellers"), t.live("categories"), merged_products, pairs)
         related.write.mode("overwrite").parquet(version_path(f"{work}/related", out))

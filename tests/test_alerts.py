@@ -164,89 +164,6 @@ def test_updates_of_two_partitions_with_one_offset_are_two(spark):
     assert {(r.partition, r.offset) for r in alerts.cooldown_fires(cands, ["k"]).collect()} == {(0, 5), (1, 5)}
 
 
-def test_deletes_over_time_remove_the_oldest_existing_alert(spark):
-    base = int(T0.timestamp() * 1_000_000)
-    al = _alerts(spark, [("favorite", "1", 1, 1, 0, 10.0, 0, 1, ""), ("request", "r1", 1, 1, 0, 10.0, 1, base + 100, "r1"),
-                         ("request", "r2", 1, 1, 0, 10.0, 1, base + 300, "r2"),
-                         ("request", "r3", 1, 1, 0, 10.0, 1, base + 500, "r3"),
-                         ("request", "q1", 2, 1, 0, 10.0, 1, base + 200, "q1")])
-
-    def at(m):
-        return T0 + dt.timedelta(microseconds=m)
-
-    dels = spark.createDataFrame([("d1", at(50), 1, 1), ("d2", at(60), 1, 1), ("d3", at(70), 1, 1),
-                                  ("d4", at(400), 1, 1), ("e1", at(100), 2, 1), ("e2", at(300), 2, 1)],
-                                 "request_id string, received_at timestamp, user_id bigint, product_id bigint")
-    got = {r.source_id: (None if r._until is None else r._until - base)
-           for r in alert_jobs.alert_lifetimes(al, dels).collect()}
-    # d2 and d3 find the queue empty; r1 is created later and removed by d4.
-    assert got == {"1": 50, "r1": 400, "r2": None, "r3": None, "q1": 300}
-
-
-def test_newest_changes_as_of_each_update_match_brute_force(spark):
-    import random
-
-    rng = random.Random(11)
-    hist, ups = [], []
-    hid = 0
-    for product in range(4):
-        for _ in range(rng.randint(0, 60)):
-            hid += 1
-            h = rng.choice([0, 0, 5, 30, 31, 80, 200]) + rng.randint(0, 40) * 0.5
-            hist.append((hid, product, _hours(h), 7, 10.0, 9.0, -10.0))
-        for off in range(rng.randint(1, 15)):
-            ups.append((product * 100 + off, product, _hours(rng.choice([-5, 0, 10, 30, 31, 90, 300]) +
-                                                               rng.randint(0, 20) * 0.5)))
-    hdf = spark.createDataFrame(hist, "id bigint, product_id bigint, created_at timestamp, variant_id bigint, "
-                                      "previous_price double, new_price double, change_percent double")
-    udf = spark.createDataFrame(ups, "offset bigint, product_id bigint, t timestamp").selectExpr("*", "0 partition")
-    want = set()
-    for off, product, t in ups:
-        rows = sorted((r for r in hist if r[1] == product and r[2] <= t), key=lambda r: (r[2], r[0]), reverse=True)
-        want |= {(off, r[0], i + 1) for i, r in enumerate(rows[:10])}
-    got = {(r.offset, r.history_id, r.rank) for r in alert_jobs.newest_as_of_updates(hdf, udf).collect()}
-    assert got == want
-
-
-def test_delete_queue_across_days_matches_a_simulation(spark):
-    import random
-
-    rng = random.Random(5)
-    base = int(T0.timestamp() * 1_000_000)
-    hour = 3_600_000_000
-    alert_rows, delete_rows, events = [], [], []
-    for pair in range(5):
-        user = pair + 1
-        for f in range(rng.randint(0, 3)):
-            sid = f"f{pair}-{f}"
-            alert_rows.append(("favorite", sid, user, 1, 0, 10.0, 0, pair * 100 + f, ""))
-            events.append((user, -1, 0, pair * 100 + f, "", "create", sid))
-        for i in range(rng.randint(0, 8)):
-            when = base + rng.randint(0, 96) * hour + i
-            sid = f"r{pair}-{i}"
-            alert_rows.append(("request", sid, user, 1, 0, 10.0, 1, when, sid))
-            events.append((user, when, 1, when, sid, "create", sid))
-        for i in range(rng.randint(0, 8)):
-            when = base + rng.randint(0, 96) * hour + 7
-            rid = f"d{pair}-{i}"
-            delete_rows.append((rid, T0 + dt.timedelta(microseconds=when - base), user, 1))
-            events.append((user, when, 2, 0, rid, "delete", rid))
-    want = {}
-    queues = {}
-    for user, tm, kind, k1, k2, op, sid in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3], e[4])):
-        q = queues.setdefault(user, [])
-        if op == "create":
-            q.append(sid)
-        elif q:
-            want[q.pop(0)] = tm - base
-    al = _alerts(spark, alert_rows)
-    dels = spark.createDataFrame(delete_rows, "request_id string, received_at timestamp, user_id bigint, "
-                                              "product_id bigint")
-    got = {r.source_id: r._until - base for r in alert_jobs.alert_lifetimes(al, dels).collect()
-           if r._until is not None}
-    assert got == want
-
-
 def test_matches_without_a_user_fire_too(spark, odd):
     from shelfwatch.plans import alert_jobs
 

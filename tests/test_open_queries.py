@@ -8,8 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import alerts
-from shelfwatch.plans import alert_jobs, inbox_jobs, ingest_jobs, message_jobs
+from shelfwatch.plans import inbox_jobs, ingest_jobs, message_jobs
 from shelfwatch.plans.context import Tables
 from shelfwatch.sources import topics
 
@@ -70,36 +69,6 @@ def test_related_rows_point_to_saved_rows(spark, odd, scratch):
     assert {r.external_id for r in brands if r.is_new}.isdisjoint(stored) and any(not r.is_new for r in brands)
 
 
-T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
-
-
-def test_alerts_only_see_updates_while_they_exist(spark):
-    base = int(T0.timestamp() * 1_000_000)
-    hour = 3_600_000_000
-    al = spark.createDataFrame(
-        [("request", "early", 1, 1, 0, 10.0, 1, base + 1 * hour, "early"),
-         ("request", "late", 2, 1, 0, 10.0, 1, base + 50 * hour, "late")],
-        "source string, source_id string, user_id bigint, product_id bigint, variant_id bigint, "
-        "discount_percent double, alert_kind int, alert_k1 bigint, alert_k2 string")
-    dels = spark.createDataFrame([("d", T0 + dt.timedelta(hours=30), 1, 1)],
-                                 "request_id string, received_at timestamp, user_id bigint, product_id bigint")
-    timed = alert_jobs.alert_lifetimes(al, dels)
-    recent = spark.createDataFrame([(1, 100, 5, 100.0, 50.0, -50.0, T0, 1)],
-                                   "product_id bigint, history_id bigint, variant_id bigint, previous_price double, "
-                                   "new_price double, change_percent double, created_at timestamp, rank int")
-    per_product = alerts.product_matches(recent, timed, spark.createDataFrame([(5,)], "id bigint"))
-    updates = spark.createDataFrame([(0, o, 1, T0 + dt.timedelta(hours=h)) for o, h in
-                                     [(1, 0), (2, 2), (3, 29), (4, 31), (5, 49), (6, 51)]],
-                                    "partition int, offset bigint, product_id bigint, t timestamp")
-    tm = F.unix_micros("t")
-    alive = (F.col("_from").isNull() | (F.col("_from") <= tm)) & (F.col("_until").isNull() | (tm < F.col("_until")))
-    fired = alerts.apply_cooldown(updates.join(per_product, "product_id").where(alive))
-    got = sorted((r.source_id, r.offset) for r in fired.collect())
-    # "early" exists from hour 1 to hour 30: fires at hour 2 and again at hour 29 (27 h later), not at 31.
-    # "late" exists from hour 50: fires at hour 51, not at hour 49.
-    assert got == [("early", 2), ("early", 3), ("late", 6)]
-
-
 def test_distinct_user_estimate_is_within_five_percent(spark, data_root):
     from shelfwatch.plans import analytics_jobs
 
