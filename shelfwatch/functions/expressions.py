@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY = dt.timedelta(days=1)
 
+# The partition column of tables that are stored by day.
+DAY_COLUMN = "day"
+
 
 def ts_literal(value) -> Column:
     """A timestamp literal from a datetime or ISO text, read as UTC."""
@@ -25,6 +28,14 @@ def within_last(ts: Column | str, as_of, span: dt.timedelta) -> Column:
     return ts > ts_literal(as_of) - F.lit(span)
 
 
+def rows_within_last(rows: DataFrame, as_of, span: dt.timedelta, ts: str = "created_at") -> DataFrame:
+    """Rows with ``ts > as_of - span``.  A table stored by day is read from that day on."""
+    found = within_last(ts, as_of, span)
+    if DAY_COLUMN in rows.columns:
+        found &= F.col(DAY_COLUMN) >= F.to_date(ts_literal(as_of) - F.lit(span))
+    return rows.where(found)
+
+
 def utc_day(ts: Column | str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(ts)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.expressions import DAY, utc_day, within_last
+from shelfwatch.functions.expressions import DAY, rows_within_last, utc_day, within_last
 
 ANALYSIS_LIMIT = 100
 
@@ -44,7 +44,7 @@ def biggest_drops(price_histories: DataFrame, products: DataFrame, as_of, k: int
     The look-back filter runs first; adaptive execution broadcasts the small
     filtered side at run time when its measured size allows.
     """
-    recent = price_histories.where(within_last("created_at", as_of, DAY)).select(
+    recent = rows_within_last(price_histories, as_of, DAY).select(
         "id", "product_id", "variant_id", "previous_price", "new_price", "change_percent")
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     order = [F.col("change_percent").asc_nulls_last(), F.col("id").asc()]
@@ -82,7 +82,7 @@ def popular_products(user_favorites: DataFrame, products: DataFrame, k: int = 5)
 
 def _trends(rows: DataFrame, value: str, as_of, days: int | None) -> DataFrame:
     days = 30 if days is None or days <= 0 else int(days)
-    recent = rows.where(within_last("created_at", as_of, dt.timedelta(days=days)))
+    recent = rows_within_last(rows, as_of, dt.timedelta(days=days))
     v = F.col(value)
     return (recent.groupBy(utc_day("created_at").alias("date"))
             .agg(F.avg(v.cast("double")).alias("avg_change"), _count_if(v > 0).alias("increases"),
@@ -101,8 +101,17 @@ def stock_trends(stock_histories: DataFrame, as_of, days: int | None = 30) -> Da
     return _trends(stock_histories, "change_quantity", as_of, days)
 
 
+def day_sums(rows: DataFrame, value: str) -> DataFrame:
+    """Per product and UTC day, the number of changes and their sum.  Sums of
+    days add up, so means over all time need no second look at old days."""
+    return rows.where(F.col(value).isNotNull()).groupBy("product_id", utc_day("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("changes"), F.sum(F.col(value).cast("double")).alias("total"))
+
+
 def _mean_change_products(rows: DataFrame, value: str, products: DataFrame, keep, limit: int) -> DataFrame:
-    means = rows.groupBy("product_id").agg(F.avg(F.col(value).cast("double")).alias("avg_change"))
+    """``rows`` are changes, or their ``day_sums``."""
+    mean = F.sum("total") / F.sum("changes") if "total" in rows.columns else F.avg(F.col(value).cast("double"))
+    means = rows.groupBy("product_id").agg(mean.alias("avg_change"))
     means = means.where(keep(F.col("avg_change")))
     names = products.select(F.col("id").alias("product_id"), "external_id", "name")
     return means.join(names, "product_id").orderBy("product_id").limit(limit).select(
@@ -111,18 +120,18 @@ def _mean_change_products(rows: DataFrame, value: str, products: DataFrame, keep
 
 def rising_price_products(products: DataFrame, price_histories: DataFrame, min_avg: float = 5.0,
                           limit: int = ANALYSIS_LIMIT) -> DataFrame:
-    """Products whose all-time mean percent change exceeds ``min_avg``."""
+    """Products whose all-time mean percent change exceeds ``min_avg``, from price changes or their ``day_sums``."""
     return _mean_change_products(price_histories, "change_percent", products, lambda a: a > min_avg, limit)
 
 
 def falling_stock_products(products: DataFrame, stock_histories: DataFrame, max_avg: float = -10.0,
                            limit: int = ANALYSIS_LIMIT) -> DataFrame:
-    """Products whose all-time mean stock change is below ``max_avg``."""
+    """Products whose all-time mean stock change is below ``max_avg``, from stock changes or their ``day_sums``."""
     return _mean_change_products(stock_histories, "change_quantity", products, lambda a: a < max_avg, limit)
 
 
 def _anomalies(rows: DataFrame, products: DataFrame, cond, as_of, limit: int) -> DataFrame:
-    hits = rows.where(cond & within_last("created_at", as_of, DAY)).select("product_id")
+    hits = rows_within_last(rows, as_of, DAY).where(cond).select("product_id")
     names = products.select(F.col("id").alias("product_id"), "external_id", "name")
     return names.join(hits, "product_id", "left_semi").orderBy("product_id").limit(limit)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.expressions import within_last
+from shelfwatch.functions.expressions import rows_within_last
 from shelfwatch.session import checkpointed
 
 
@@ -34,7 +34,7 @@ def category_price_trends(categories: DataFrame, products: DataFrame, price_hist
     Changes are summed per product, then per category, and only these sums
     move up the tree."""
     change = F.col("change_percent")
-    moves = price_histories.where(within_last("created_at", as_of, dt.timedelta(days=days))).groupBy("product_id").agg(
+    moves = rows_within_last(price_histories, as_of, dt.timedelta(days=days)).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("changes"), F.count_if(change > 0).alias("increases"), F.count_if(change < 0).alias("decreases"),
         F.count(change).alias("_known"), F.sum(change).alias("_sum"))
     counted = ["changes", "increases", "decreases", "_known", "_sum"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import analytics, category_tree
 from shelfwatch.operators.priorities import trending_priority_updates
 from shelfwatch.plans.context import SNAPSHOT_AS_OF, Tables
+from shelfwatch.plans.history_jobs import daily_change_sums_job
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources.tables import publish
 from shelfwatch.sources.topics import encode_messages, write_topic
@@ -82,13 +83,14 @@ def trending_products_job(spark: SparkSession, location: str) -> DataFrame:
     return analytics.trending_products(Tables(spark, location).all("products"))
 
 
-def analysis_results(t: Tables, as_of) -> dict[str, DataFrame]:
+def analysis_results(t: Tables, as_of, sums: DataFrame | None = None) -> dict[str, DataFrame]:
     products = t.all("products")
     prices = t.all("price_histories")
     stocks = t.all("stock_histories")
+    of_log = lambda name, rows: rows if sums is None else sums.where(F.col("log") == name)
     return {
-        "rising_price": analytics.rising_price_products(products, prices),
-        "falling_stock": analytics.falling_stock_products(products, stocks),
+        "rising_price": analytics.rising_price_products(products, of_log("price_histories", prices)),
+        "falling_stock": analytics.falling_stock_products(products, of_log("stock_histories", stocks)),
         "price_drop": analytics.price_drop_anomalies(products, prices, as_of),
         "stock_spike": analytics.stock_spike_anomalies(products, stocks, as_of),
         "trending": analytics.trending_products(products).withColumnRenamed("id", "product_id"),
@@ -96,15 +98,18 @@ def analysis_results(t: Tables, as_of) -> dict[str, DataFrame]:
 
 
 def hourly_analysis_job(spark: SparkSession, location: str, as_of=SNAPSHOT_AS_OF,
-                        output: str | None = None, topic_options: dict | None = None) -> DataFrame:
+                        output: str | None = None, topic_options: dict | None = None, sums: str | None = None) -> DataFrame:
     """The periodic analysis: each result set keeps its own order and limit.
 
+    With ``sums``, the folder of ``daily_change_sums_job``, means over all time
+    come from the sums kept there, and only the latest days of the logs are read.
+
     With ``output`` set, each result set is written under it and a priority-8
     message per trending product is published (to Kafka when
     ``topic_options`` are given, else to ``<output>/product-priorities``).
     """
     t = Tables(spark, location)
-    results = analysis_results(t, as_of)
+    results = analysis_results(t, as_of, daily_change_sums_job(spark, location, sums) if sums else None)
     rows = None
     for kind, df in results.items():
         part = df.select(F.lit(kind).alias("kind"), "product_id", "external_id")
