@@ -56,13 +56,13 @@ class TextModel:
     table: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[str]) -> TextModel:
-        languages = sorted(set(labels))
+    def fit(cls, counts: dict[str, np.ndarray]) -> TextModel:
+        """From the number of times that each slot occurs in each language."""
+        languages = sorted(counts)
         table = np.zeros((_SLOTS, len(languages) + 1), np.float32)
         for k, language in enumerate(languages):
-            slots, _ = _trigrams(pa.array([t for t, own in zip(texts, labels) if own == language], pa.string()))
-            counts = np.bincount(slots, minlength=_SLOTS) + 0.5
-            table[:, k] = np.log(counts / counts.sum())
+            smoothed = counts[language] + 0.5
+            table[:, k] = np.log(smoothed / smoothed.sum())
         table[:, -1] = -np.log(_SLOTS) - UNKNOWN_MARGIN
         return cls(languages, table)
 
@@ -78,14 +78,30 @@ class TextModel:
         return sums * TEXT_WEIGHT
 
 
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+            slots, counts = np.unique(_trigrams(pa.array([text.as_py()], pa.string()))[0], return_counts=True)
+            # A label without trigrams is a language too.
+            yield pa.RecordBatch.from_pydict({"label": [label] * (len(slots) + 1), "slot": [0, *slots.tolist()], "n": [0, *counts.tolist()]})
+
+
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "lang") -> TextModel:
-    """Fit the text model on at most ``SAMPLE_PER_LANGUAGE`` different texts of every label, chosen by a hash."""
+    """Fit the text model on at most ``SAMPLE_PER_LANGUAGE`` different texts of every label, chosen by a hash.
+
+    The texts are counted whole, where they are; only the counts come to the driver."""
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull()) \
-        .select(F.substring(text_column, 1, 4000).alias("text"), F.col(label_column).alias("label")).withColumn("key", F.xxhash64("text"))
+        .select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).withColumn("key", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("key"))
     chosen = rows.select("label", "key").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
-    sample = rows.join(F.broadcast(chosen), ["label", "key"], "left_semi").select("text", "label").distinct().toArrow().to_pydict()
-    return TextModel.fit(sample["text"], sample["label"])
+    sample = rows.join(F.broadcast(chosen), ["label", "key"], "left_semi").select("text", "label").distinct()
+    slots = sample.mapInArrow(_count_trigrams, "label string, slot long, n long").groupBy("label", "slot").agg(F.sum("n").alias("n"))
+    found = slots.groupBy("label").agg(F.collect_list(F.struct("slot", "n")).alias("counts")).toArrow()
+    counts = {}
+    for label, pairs in zip(found.column("label").to_pylist(), found.column("counts")):
+        slots, times = (pairs.values.field(k).to_numpy() for k in (0, 1))
+        counts[label] = np.bincount(slots, times, _SLOTS)
+    return TextModel.fit(counts)
 
 
 def visible_text(markup: str) -> str:
