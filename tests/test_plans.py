@@ -20,13 +20,16 @@ from shelfwatch.plans import (
 )
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF",
-                "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas")
+                "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas", "MapInArrow")
+
+# Alerts that come and go fire one after the other, which no built-in operator can state.
+ORDERED_JOBS = {"alert_jobs.alert_flow_job", "alert_jobs.alert_replay_job", "alert_jobs.crawl_to_inbox_job"}
 
 BATCH_JOBS = {
     f"{mod.__name__.rsplit('.', 1)[1]}.{name}": getattr(mod, name)
     for mod in (alert_jobs, analytics_jobs, catalog_jobs, crawl_jobs, favorite_jobs, inbox_jobs, ingest_jobs,
                 message_jobs, route_jobs)
-    for name in dir(mod) if name.endswith("_job")
+    for name in dir(mod) if name.endswith("_job") and getattr(mod, name).__module__ == mod.__name__
 }
 
 
@@ -40,7 +43,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
 def test_batch_jobs_run_no_python_on_executors(spark, data_root, name):
     plan = _plan(BATCH_JOBS[name](spark, f"{data_root}/sf0.01"))
-    assert not [n for n in PYTHON_NODES if n in plan]
+    assert {n for n in PYTHON_NODES if n in plan} == ({"MapInArrow"} if name in ORDERED_JOBS else set())
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
