@@ -22,7 +22,7 @@ FEWEST_PIVOTS, MOST_PIVOTS = 32, 1024
 # Nearest pivots in a vector's order, and inverted files that hold it.
 ORDER, POSTINGS = 64, 3
 # A query reads files with this share of all postings (and this many at least),
-# and reranks this share of what it reads (at least RERANK_LEAST per block).
+# and reranks this share of what it reads (at least RERANK_LEAST per block), unless the caller sets other shares.
 READ_SHARE, READ_LEAST = 0.25, 5000
 RERANK_SHARE, RERANK_LEAST = 0.15, 100
 BLOCK = 1000
@@ -54,7 +54,7 @@ def _places(orders: np.ndarray, n_pivots: int) -> np.ndarray:
     return places
 
 
-def _search(batches: Iterator[pa.RecordBatch], n_pivots: int, k: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], n_pivots: int, k: int, rerank_share: float) -> Iterator[pa.RecordBatch]:
     """In each block of an inverted file, its vectors come first and the queries after them."""
     block, held, members = None, [], None
     for batch in batches:
@@ -77,16 +77,17 @@ def _search(batches: Iterator[pa.RecordBatch], n_pivots: int, k: int) -> Iterato
                 if not held:
                     continue
                 members = tuple(np.concatenate(x) for x in zip(*held))
-            out = [_nearest(i, v, p, members, k) for i, v, p in zip(ids, vectors, places)]
+            out = [_nearest(i, v, p, members, k, rerank_share) for i, v, p in zip(ids, vectors, places)]
             sizes = [len(found) for found, _ in out]
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate([f for f, _ in out])),
                                               pa.array(np.concatenate([s for _, s in out]))], ["query_id", "vec_id", "score"])
 
 
-def _nearest(query: int, vector: np.ndarray, places: np.ndarray, members: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(query: int, vector: np.ndarray, places: np.ndarray, members: tuple, k: int,
+             rerank_share: float) -> tuple[np.ndarray, np.ndarray]:
     ids, vectors, orders = members
     footrule = np.abs(orders - places).sum(1, dtype=np.int32)
-    ranked = np.lexsort((ids, footrule))[:max(RERANK_LEAST, int(len(ids) * RERANK_SHARE)) + 1]
+    ranked = np.lexsort((ids, footrule))[:max(RERANK_LEAST, int(len(ids) * rerank_share)) + 1]
     ranked = ranked[ids[ranked] != query]
     score = np.sqrt(((vectors[ranked] - vector) ** 2).sum(1))
     best = np.lexsort((ids[ranked], score))[:k]
@@ -94,22 +95,28 @@ def _nearest(query: int, vector: np.ndarray, places: np.ndarray, members: tuple,
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id",
-                       vector_column: str = "embedding") -> DataFrame:
+                       vector_column: str = "embedding", read_share: float = READ_SHARE, rerank_share: float = RERANK_SHARE) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has the ids, among ``vectors``, to search for; a query is no
     candidate of its own.  The score is the Euclidean distance in double
     precision; ties go to the smaller id.  Vectors that are null, zero or hold
-    a null or non-finite component take no part, as candidates or queries.
+    a null or non-finite component take no part, as candidates or queries, nor
+    do those whose length isn't the commonest (of equally common ones, the
+    longest).  A repeated id is one candidate for each of its different vectors'
+    distances.  With both shares at 1 every candidate is read and measured, and
+    the result is exact.
     """
     spark = vectors.sparkSession
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector")) \
         .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    count = usable.count()
-    if not count:
+    lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    commonest = lengths.orderBy(F.desc("n"), F.desc("length")).first()
+    if commonest is None:
         return empty
+    count, usable = commonest["n"], usable.where(F.size("vector") == commonest["length"])
     n_pivots = min(MOST_PIVOTS, max(FEWEST_PIVOTS, int(count ** 0.5)))
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * n_pivots).toArrow()
     pivots = _matrix(sample.column("vector").combine_chunks()).astype(np.float64)
@@ -125,14 +132,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
                 F.lit(False).alias("query"), "vec_id", "vector", "pivots")
 
     wanted = posted.join(queries.select(F.col(id_column).cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
-    to_read = max(READ_LEAST, int(READ_SHARE * POSTINGS * count))
+    to_read = max(READ_LEAST, int(read_share * POSTINGS * count))
     asked = wanted.mapInArrow(_file_chooser(pivots, sizes, to_read), f"vec_id long, vector {kind}, pivots array<int>, files array<int>")
     asked = asked.withColumn("pivot", F.explode("files")).where(blocks(F.col("pivot")) > 0) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks(F.col("pivot")) - 1))) \
         .select("pivot", "block", F.lit(True).alias("query"), "vec_id", "vector", "pivots")
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = filed.unionByName(asked).repartition(width, "pivot", "block").sortWithinPartitions("pivot", "block", "query")
-    found = laid.mapInArrow(lambda it: _search(it, len(pivots), k), "query_id long, vec_id long, score double")
+    found = laid.mapInArrow(lambda it: _search(it, len(pivots), k, rerank_share), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

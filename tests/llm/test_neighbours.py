@@ -35,3 +35,15 @@ def test_few_and_no_vectors(spark):
     found = [(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(table, table).orderBy("query_id", "rank").collect()]
     assert found == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_reading_everything_is_exact_and_odd_lengths_take_no_part(spark):
+    draw = np.random.default_rng(9)
+    vectors = draw.normal(size=(6000, 12)).astype(np.float32)
+    rows = [(k, v.tolist(), "clash") for k, v in enumerate(vectors)] + [(7000, [1.0] * 5, "short"), (7100, [], "none")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, pivots string")
+    found: dict[int, list[int]] = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 500 = 0"), read_share=1, rerank_share=1).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    ids, exact = np.arange(6000), vectors.astype(np.float64)
+    assert found == {q: brute_force(ids, exact, q).tolist() for q in range(0, 6000, 500)}
