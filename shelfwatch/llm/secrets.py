@@ -2,7 +2,8 @@
 
 Candidate credentials are found by patterns in every text.  Their hashes are
 counted over all documents by distinct repository and owner: a value that many
-owners hold is a copied example, one that a single owner holds looks live.
+of them hold is a copied example.  One that few hold looks live, unless it is a
+placeholder, or a plain hexadecimal number that nothing around it calls a credential.
 """
 
 from __future__ import annotations
@@ -26,28 +27,53 @@ KINDS = {
     "key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?!-----BEGIN ).)+?-----END [A-Z ]*PRIVATE KEY-----", re.S), 0, 60),
 }
 BASE_KINDS = ("assign", "access", "hex")
-# A value that this many owners hold is an example that was copied around.
-COPIED_OWNERS = 3
+# A value that this many owners or repositories hold is an example or a template that was copied around.
+COPIED_OWNERS, COPIED_REPOSITORIES = 3, 10
 
-_FOUND = "array<struct<start: long, kind: int, end: long, value: binary>>"
-_FOUND_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.binary())]))
+# Values that stand for a credential in manuals and templates.
+_PLACEHOLDER = re.compile(r"example|sample|placeholder|change_?me|dummy|redacted|your[_-]|xxxx|0123456789|1234567890", re.I)
+FEWEST_CHARACTERS = 4
+# Words that call the hexadecimal number after them a credential, and those that call it a digest or revision.
+_CREDENTIAL = re.compile(r"key|secret|token|passw|credential|bearer|auth", re.I)
+_DIGEST = re.compile(r"sha-?\d|md5|digest|checksum|hash|commit|revision|etag|fingerprint|uuid", re.I)
+WORDS_BEFORE = 40
 
+_FOUND = "array<struct<start: long, kind: int, end: long, value: binary, credible: boolean>>"
+_FOUND_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.binary()),
+                                  ("credible", pa.bool_())]))
 
-def find_candidates(text: str) -> list[tuple[int, int, int, bytes]]:
-    """``(start, kind number, end, value hash)`` of every candidate in order; matches with short values are dropped."""
+
+def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
+    """``(start, kind number, end, value)`` of every candidate in order; matches with short values are dropped."""
     found = []
     for number, (pattern, group, least) in enumerate(KINDS.values()):
         for match in pattern.finditer(text):
             value = match.group(group)
             if len(value) >= least:
-                found.append((match.start(), number, match.end(), hashlib.blake2b(value.encode(), digest_size=16).digest()))
+                found.append((match.start(), number, match.end(), value))
     return sorted(found)
 
 
+def is_credible(text: str, start: int, kind: str, value: str) -> bool:
+    """Whether a candidate reads like a credential: no placeholder, no digest, and
+    if it is a bare hexadecimal number, named as a credential earlier on its line."""
+    if kind != "key" and (len(set(value.lower())) < FEWEST_CHARACTERS or _PLACEHOLDER.search(value)):
+        return False
+    before = text[max(0, start - WORDS_BEFORE):start].rpartition("\n")[2]
+    if KINDS["hex"][0].fullmatch(value) and _DIGEST.search(before):
+        return False
+    return kind != "hex" or bool(_CREDENTIAL.search(before))
+
+
+def _described(text: str) -> list[dict]:
+    kinds = list(KINDS)
+    return [{"start": start, "kind": number, "end": end, "value": hashlib.blake2b(value.encode(), digest_size=16).digest(),
+             "credible": is_credible(text, start, kinds[number], value)} for start, number, end, value in find_candidates(text)]
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fields = ("start", "kind", "end", "value")
     for batch in batches:
-        found = [[dict(zip(fields, c)) for c in find_candidates(t.as_py() or "")] for t in batch.column("text")]
+        found = [_described(t.as_py() or "") for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("doc_id", "text_hash", "owner", "repository")), pa.array(found, _FOUND_TYPE)],
             ["doc_id", "text_hash", "owner", "repository", "found"])
@@ -58,8 +84,9 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column:
 
     A candidate has ``start`` and ``end`` (code points, end exclusive),
     ``kind``, and over the whole corpus the number of ``owners`` and
-    ``repositories`` that hold its value; ``live`` is set below
-    ``COPIED_OWNERS`` owners.  A null text has no candidates; null owners and
+    ``repositories`` that hold its value; ``live`` is set when it reads like a
+    credential and fewer than ``COPIED_OWNERS`` owners and
+    ``COPIED_REPOSITORIES`` repositories hold it.  A null text has no candidates; null owners and
     repositories count as one unknown each; repeated rows are kept.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
@@ -74,7 +101,7 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column:
                     .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")), "spread")
     names = F.array(*map(F.lit, KINDS))
     secret = F.struct("start", F.col("kind").alias("number"), "end", names[F.col("kind")].alias("kind"), "owners", "repositories",
-                      (F.col("owners") < COPIED_OWNERS).alias("live"))
+                      (F.col("credible") & (F.col("owners") < COPIED_OWNERS) & (F.col("repositories") < COPIED_REPOSITORIES)).alias("live"))
     judged = candidates.join(spread, "value").groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     empty = F.array().cast(judged.schema["secrets"].dataType)
     return (scanned.select("row", "doc_id", "text_hash").join(judged, "row", "left")
@@ -96,8 +123,7 @@ def redact_live(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", te
 
 
 def _hidden(mark: str):
-    @F.udf("string")
-    def hide(text: str, spans: list[list[int]]) -> str:
+    def hidden(text: str, spans: list[list[int]]) -> str:
         out, at = [], 0
         for start, end in sorted(spans):
             if start >= at:
@@ -105,7 +131,10 @@ def _hidden(mark: str):
             at = max(at, end)
         return "".join([*out, text[at:]])
 
-    return hide
+    def hide(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([hidden(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.string())
+
+    return F.arrow_udf(hide, "string")
 
 
 def span_list(secrets: Column) -> Column:
