@@ -124,19 +124,21 @@ def publish_split(decoded: DataFrame, root: str) -> DataFrame:
     return decoded.sparkSession.read.schema(rows.schema).parquet(publish(rows, root, "accepted")).where("accepted").drop("accepted")
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version under ``root``, or None."""
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions under ``root``, ascending."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done) and (best is None or name > best):
-                best = name
-    return f"{root.rstrip('/')}/{best}" if best else None
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    numbers = sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("version="))
+    done = lambda number: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(root, number), "_SUCCESS")
+    return [number for number in numbers if fs.exists(done(number))]
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version under ``root``, or None."""
+    complete = complete_versions(spark, root)
+    return version_path(root, complete[-1]) if complete else None
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
