@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelfwatch.operators import alerts
 from shelfwatch.plans import alert_jobs
 from shelfwatch.plans.context import Tables
@@ -170,3 +172,15 @@ def test_matches_without_a_user_fire_too(spark, odd):
     matched = alert_jobs.match_alerts_job(spark, odd).where("user_id is null").count()
     fired = alert_jobs.apply_cooldown_job(spark, odd).where("user_id is null").count()
     assert matched > 0 and 0 < fired <= matched
+
+
+def test_matches_of_a_busy_product_are_spread_over_tasks(spark):
+    updates = spark.range(5000).selectExpr("0 as partition", "id as offset", "1L as product_id", "timestamp_seconds(id) as t").coalesce(1)
+    matches = spark.range(3000).selectExpr(
+        "0 as alert_kind", "id as alert_k1", "'' as alert_k2", "'favorite' as source", "string(id) as source_id", "id as user_id",
+        "1L as product_id", "9L as history_id", "5L as variant_id", "-50D as change_percent", "10D as discount_percent").coalesce(1)
+    per_task = alerts.match_alerts(updates, matches).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.sum(F.col("offset") * 3000 + F.col("user_id")).alias("sum")).collect()
+    total = 5000 * 3000
+    assert sum(r.n for r in per_task) == total and sum(r.sum for r in per_task) == total * (total - 1) // 2
+    assert max(r.n for r in per_task) < total / 2
