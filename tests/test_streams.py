@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.plans import ingest_jobs
 from shelfwatch.plans.context import Tables
+from shelfwatch.schemas import TABLE_SCHEMAS
 from shelfwatch.sources import topics
+from shelfwatch.streaming import alerts as alert_streams
 from shelfwatch.streaming import ingest as ingest_stream
 from shelfwatch.streaming import topics as topic_streams
 
@@ -73,8 +75,6 @@ def test_ingest_stream_equals_batch_and_adds_nothing_twice(spark, sf001, scratch
 
 
 def test_cooldown_state_carries_across_batches(spark, sf001, scratch):
-    from shelfwatch.streaming import alerts as alert_streams
-
     src = f"{scratch}/src"
     _split_copy(spark, sf001, src, "topic_records", ["offset"], 3)
     for name in ("products", "price_histories", "variants", "user_favorites", "api_requests", "users"):
@@ -85,3 +85,34 @@ def test_cooldown_state_carries_across_batches(spark, sf001, scratch):
     _, whole_sink = alert_streams.alert_candidate_stream(spark, sf001, work=f"{scratch}/c2")
     whole = {tuple(r) for r in alert_streams.cooldown_stream(spark, whole_sink, work=f"{scratch}/f2").collect()}
     assert whole and split == whole
+
+
+def _busy_product(spark, folder, updates, users):
+    """Tables made up for the test: one product whose price halved, saved by
+    ``users`` users, with an update every hour."""
+    rows = {
+        "products": "SELECT 1L AS id, 'p1' AS external_id, 'Lamp' AS name",
+        "variants": "SELECT 5L AS id, 'v5' AS external_id, 1L AS product_id",
+        "price_histories": "SELECT 9L AS id, timestamp'2025-05-31' AS created_at, 1L AS product_id, 5L AS variant_id, -50D AS change_percent",
+        "user_favorites": f"SELECT id, id AS user_id, 1L AS product_id FROM range({users})",
+        "users": f"SELECT id, concat(id, '@example.com') AS email FROM range({users})",
+        "api_requests": "SELECT 'r' AS request_id, timestamp'2025-06-01' AS received_at, 'GET' AS method, '/' AS path",
+        "topic_records": f"""SELECT 'product-updates' AS topic, 0 AS partition, id AS offset, timestamp'2025-06-01' AS timestamp, concat(
+            '{{"external_id":"p1","last_updated":"', date_format(timestamp_seconds(1748736000 + 3600 * id), "yyyy-MM-dd'T'HH:mm:ss'Z'"), '"}}') AS value
+            FROM range({updates})""",
+    }
+    for name, query in rows.items():
+        empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
+        filled = empty.unionByName(spark.sql(query), allowMissingColumns=True)
+        filled.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def _stored_rows(spark, folder):
+    return spark.read.option("recursiveFileLookup", "true").parquet(folder).count()
+
+
+def test_stored_candidates_grow_with_updates_plus_alerts(spark, scratch):
+    _busy_product(spark, f"{scratch}/tables", updates=60, users=200)
+    candidates, _ = alert_streams.alert_candidate_stream(spark, f"{scratch}/tables", work=f"{scratch}/w")
+    assert candidates.count() == 60 * 200
+    assert _stored_rows(spark, f"{scratch}/w/candidates") == 60 + 200
