@@ -116,3 +116,11 @@ def test_stored_candidates_grow_with_updates_plus_alerts(spark, scratch):
     candidates, _ = alert_streams.alert_candidate_stream(spark, f"{scratch}/tables", work=f"{scratch}/w")
     assert candidates.count() == 60 * 200
     assert _stored_rows(spark, f"{scratch}/w/candidates") == 60 + 200
+
+
+def test_cooldown_reads_an_update_once_for_many_users(spark, scratch):
+    _busy_product(spark, f"{scratch}/tables", updates=60, users=200)
+    _, left = alert_streams.alert_candidate_stream(spark, f"{scratch}/tables", work=f"{scratch}/w")
+    fired = alert_streams.cooldown_stream(spark, left, work=f"{scratch}/f")
+    assert {(r.offset, r["count"]) for r in fired.groupBy("offset").count().collect()} == {(0, 200), (25, 200), (50, 200)}
+    assert _stored_rows(spark, left) <= 200 + alert_streams.USER_PARTS * 60
