@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in stretches of about this many bytes; a longer text stays whole.
-STRETCH_BYTES = 1 << 20
+STRETCH_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -87,7 +87,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and of its inverse."""
-    up, down = _power_table(1 << max(21, int(n).bit_length()))
+    up, down = _power_table(1 << max(20, int(n).bit_length()))
     return up[:n], down[:n]
 
 
