@@ -3,6 +3,10 @@ after a restart."""
 
 from __future__ import annotations
 
+import random
+from types import SimpleNamespace
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import ingest_jobs
@@ -124,3 +128,48 @@ def test_cooldown_reads_an_update_once_for_many_users(spark, scratch):
     fired = alert_streams.cooldown_stream(spark, left, work=f"{scratch}/f")
     assert {(r.offset, r["count"]) for r in fired.groupBy("offset").count().collect()} == {(0, 200), (25, 200), (50, 200)}
     assert _stored_rows(spark, left) <= 200 + alert_streams.USER_PARTS * 60
+
+
+def _fired_one_by_one(rows, stamps, cooldown):
+    """The firings of one call, as (update, user) with their alert, judged update by update."""
+    fired = set()
+    for u in sorted((r for r in rows if r["source"] is None), key=lambda r: (r["offset"], r["partition"])):
+        group = (u["product_id"], u["part"])
+        for a in rows:
+            if a["source"] and (a["product_id"], a["part"], a["taken"]) == (*group, u["taken"]):
+                stamp = stamps.get((*group, a["user_id"]))
+                if stamp is None or u["time"] - stamp > cooldown:
+                    stamps[(*group, a["user_id"])] = u["time"]
+                    fired.add((u["offset"], u["partition"], u["time"], *group, a["user_id"], a["source_id"]))
+    return fired
+
+
+def test_one_call_of_the_cooldown_judges_many_products():
+    rng = random.Random(5)
+    fire = alert_streams.cooldown_folder(10)
+    state = SimpleNamespace(exists=False, get=None)
+
+    def update(value):
+        state.exists, state.get = True, value
+
+    state.update = update
+    stamps, total = {}, 0
+    for call in range(4):
+        rows = []
+        for product in range(6):
+            for part in (alert_streams.NO_USER, 0, 3):
+                for taken in (2 * call, 2 * call + 1):
+                    key = {"product_id": product, "part": part, "taken": taken}
+                    rows += [{**key, "partition": 0, "offset": 0, "time": 0, "user_id": user, "source": "favorite", "source_id": f"{taken}-{user}",
+                              "history_ids": [user]} for user in range(4) if rng.random() < 0.6]
+                    # Offsets of the two batches overlap, and times do not follow them.
+                    rows += [{**key, "partition": rng.randrange(2), "offset": 100 * call + 2 * n + taken % 2, "time": 20 * call + rng.randrange(60),
+                              "user_id": 0, "source": None, "source_id": None, "history_ids": None} for n in rng.sample(range(20), 8)]
+        rng.shuffle(rows)
+        frames = (pd.DataFrame(rows[i:i + 50]) for i in range(0, len(rows), 50))
+        got = [tuple(r) for frame in fire((0,), frames, state) for r in frame[
+            ["offset", "partition", "time", "product_id", "part", "user_id", "source_id"]].itertuples(index=False)]
+        want = _fired_one_by_one(rows, stamps, 10)
+        assert len(got) == len(set(got)) and set(got) == want
+        total += len(want)
+    assert total > 100
